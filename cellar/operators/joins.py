@@ -1,0 +1,26 @@
+"""Joins against dimension-sized tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension side (rows) that is shipped to every executor.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap for a
+    large table. Beyond the bound the plain DataFrame is returned and Spark
+    plans a shuffle join (or adaptive execution converts it at run time).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on: str | list[str] | Column,
+                   how: str = "left", max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join a fact table to a dimension, broadcasting the dimension if small."""
+    return fact.join(broadcast_if_small(dim, max_rows), on, how)
