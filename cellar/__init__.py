@@ -17,6 +17,14 @@ Layout:
   correction jobs
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from cellar.schema import MEASUREMENTS, QUALITY
 
+# Python functions that run in tasks (pandas UDFs, grouped-map functions) are
+# shipped by value, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["MEASUREMENTS", "QUALITY"]

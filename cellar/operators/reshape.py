@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 
 
 def wide_agg(df: DataFrame, groups: list[str], features: list[str],
-             stats: dict[str, Callable[[Column], Column]]) -> DataFrame:
-    """One aggregate pass: column ``<feature>__<stat>`` for every pair."""
+             stats: dict[str, Callable[[Column], Column]],
+             extra: list[Column] | None = None) -> DataFrame:
+    """One aggregate pass: column ``<feature>__<stat>`` for every pair.
+
+    ``extra`` aggregates (e.g. a row count) are computed in the same pass.
+    """
     aggs = [fn(F.col(f)).alias(f"{f}__{name}") for f in features for name, fn in stats.items()]
-    return df.groupBy(*groups).agg(*aggs)
+    return df.groupBy(*groups).agg(*(extra or []), *aggs)
 
 
 def unpivot_features(wide: DataFrame, groups: list[str], features: list[str],

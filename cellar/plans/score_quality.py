@@ -310,3 +310,9 @@ SELECT v.model_version, CAST(coalesce(m.n, 0) AS BIGINT) AS n_common, m.accuracy
        coalesce(m.challenger_f1 > m.weighted_f1, false) AS challenger_wins
 FROM versions v LEFT JOIN m USING (model_version)
 """
+
+METRICS_BY_COLOR_SQL = PAIRS_SQL + """
+, colored AS (SELECT *, lower(nfc_normalize(trim(color, ' \t\n\r'))) AS color_group FROM pairs)
+""" + _metrics_sql(["model_version", "color_group"], "colored") + """
+SELECT model_version, color_group, n, accuracy, weighted_f1 FROM m
+"""
