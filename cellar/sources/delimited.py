@@ -88,7 +88,7 @@ def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     file, so a delivery's size bounds the work per task. A final line feed
     does not start an extra empty line.
     """
-    raw = (spark.read.option("wholetext", "true").text(path)
+    raw = (spark.read.text(path, wholetext=True)
            .select(F.col("_metadata.file_path").alias("file_name"), "value"))
     parts = F.split(F.col("value"), "\n", -1)
     trimmed = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
