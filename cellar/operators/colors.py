@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellar.operators.joins import broadcast_if_small
 
@@ -25,7 +26,7 @@ def _nfc_lower_trim(values: pd.Series) -> pd.Series:
     return values.map(one)
 
 
-nfc_color = F.pandas_udf(_nfc_lower_trim, "string")
+nfc_color = F.pandas_udf(_nfc_lower_trim, T.StringType())
 
 
 def color_mapping(df: DataFrame, raw: str = "color") -> DataFrame:

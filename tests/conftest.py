@@ -28,7 +28,9 @@ def data_dir(scale: str = "sf0.01") -> str:
 def spark():
     session = local_session(cores=8, shuffle_partitions=8, app_name="cellar-tests")
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cellar-test-ckpt-"))
+    if session.sparkContext.getCheckpointDir() is None and not session.conf.get(
+            "spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cellar-test-ckpt-"))
     yield session
     session.stop()
 
