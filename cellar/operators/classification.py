@@ -35,21 +35,21 @@ def class_counts(cells: DataFrame, groups: list[str] | None = None,
                  label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Per (groups..., class): support, predicted and correct counts.
 
-    ``class`` is DOUBLE so that labels and predictions share one key;
-    a NaN prediction forms its own class with zero support.
+    Each cell contributes to its label's class (support, correct) and to
+    its prediction's class (predicted); both contributions come from one
+    pass over the cells. ``class`` is DOUBLE so that labels and predictions
+    share one key; a NaN prediction forms its own class with zero support.
     """
     g = list(groups or [])
-    hit = F.when(F.col(label).cast("double") == F.col(prediction), F.col("count")).otherwise(0)
-    as_label = cells.select(*g, F.col(label).cast("double").alias("class"),
-                            F.col("count").alias("support"),
-                            F.lit(0).cast("long").alias("predicted"),
-                            hit.cast("long").alias("correct"))
-    as_pred = cells.select(*g, F.col(prediction).alias("class"),
-                           F.lit(0).cast("long").alias("support"),
-                           F.col("count").alias("predicted"),
-                           F.lit(0).cast("long").alias("correct"))
-    return (as_label.unionByName(as_pred)
-            .groupBy(*g, "class")
+    n = F.col("count")
+    hit = F.when(F.col(label).cast("double") == F.col(prediction), n).otherwise(F.lit(0))
+    zero = F.lit(0).cast("long")
+    as_label = F.struct(F.col(label).cast("double").alias("class"), n.alias("support"),
+                        zero.alias("predicted"), hit.cast("long").alias("correct"))
+    as_pred = F.struct(F.col(prediction).cast("double").alias("class"), zero.alias("support"),
+                       n.alias("predicted"), zero.alias("correct"))
+    parts = cells.select(*g, F.explode(F.array(as_label, as_pred)).alias("_c")).select(*g, "_c.*")
+    return (parts.groupBy(*g, "class")
             .agg(F.sum("support").alias("support"),
                  F.sum("predicted").alias("predicted"),
                  F.sum("correct").alias("correct")))

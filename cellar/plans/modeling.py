@@ -13,7 +13,6 @@ from __future__ import annotations
 import hashlib
 import json
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

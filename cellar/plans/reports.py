@@ -95,3 +95,24 @@ SELECT model_version,
        'Best Parameters: ' || model_version AS text
 FROM m
 """
+
+EVALUATION_REPORT_SQL = """
+WITH samples AS (
+  SELECT sample_id, any_value(quality) AS quality FROM wine_samples GROUP BY sample_id
+), graded AS (
+  SELECT sample_id, CAST(trunc(quality) AS INTEGER) AS label FROM samples
+  WHERE isfinite(quality) AND quality >= 0
+), pairs AS (
+  SELECT s.prediction, g.label
+  FROM (SELECT DISTINCT score_id, sample_id, prediction FROM score_log
+        WHERE prediction IS NOT NULL AND model_version = 'forest-2025.11') s
+  JOIN graded g USING (sample_id)
+)
+SELECT 'summary' AS section, CAST(1 AS BIGINT) AS rows
+UNION ALL SELECT 'class_distribution', CAST(count(DISTINCT label) AS BIGINT) FROM pairs
+UNION ALL SELECT 'metrics', CAST(4 AS BIGINT)
+UNION ALL SELECT 'sample_predictions', CAST(least(count(*), 15) AS BIGINT) FROM pairs
+UNION ALL SELECT 'confusion_matrix', CAST(count(*) AS BIGINT)
+          FROM (SELECT DISTINCT label, prediction FROM pairs)
+UNION ALL SELECT 'correct_rate', CAST(1 AS BIGINT)
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cellar.functions.time import utc_day
 from cellar.operators.classification import (
-    class_counts, confusion_cells, metrics_of_pairs, per_class_metrics, weighted_metrics)
+    class_counts, confusion_cells, metrics_of_pairs, per_class_metrics)
 from cellar.operators.colors import with_color_group
 from cellar.operators.dedup import distinct_scorings, graded_samples
 from cellar.operators.joins import join_dimension
@@ -115,7 +115,8 @@ def model_monitoring_job(spark: SparkSession, tables_dir: str,
     day's rows and leaves other days alone.
     """
     path = output_path or dataset_path(spark, tables_dir, "model_monitoring")
-    daily = daily_model_metrics(spark, tables_dir)
+    # One file per day: the aggregated rows are few, so this exchange is cheap.
+    daily = daily_model_metrics(spark, tables_dir).repartition("day")
     (daily.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
@@ -145,23 +146,35 @@ def champion_challenger(spark: SparkSession, tables_dir: str,
 
     Both sides use each version's latest scoring per sample. The challenger's
     latest table has one row per sample, so the join is one-to-many on
-    sample_id and emits one row per (version, common sample).
+    sample_id and emits one row per (version, common sample). Each common
+    row then contributes one pair for the version and one for the
+    challenger (a ``side`` column), so both sets of metrics come from a
+    single confusion-cell aggregate.
     """
     log = tables.score_log(spark, tables_dir)
     latest = latest_graded_scores(log, tables.wine_samples(spark, tables_dir))
     chal = (latest.where(F.col("model_version") == challenger)
             .select("sample_id", F.col("prediction").alias("c_prediction")))
     common = latest.where(F.col("model_version") != challenger).join(chal, "sample_id")
-    own = metrics_of_pairs(common, ["model_version"])
-    theirs = metrics_of_pairs(common, ["model_version"], prediction="c_prediction")
+    both = common.select(
+        "model_version", "label",
+        F.explode(F.array(F.struct(F.lit("own").alias("side"), F.col("prediction").alias("p")),
+                          F.struct(F.lit("challenger").alias("side"),
+                                   F.col("c_prediction").alias("p")))).alias("x"))
+    pairs = both.select("model_version", "label", F.col("x.side").alias("side"),
+                        F.col("x.p").alias("prediction"))
+    m = metrics_of_pairs(pairs, ["model_version", "side"])
+
+    def pick(side: str, col: str):
+        return F.max(F.when(F.col("side") == side, F.col(col)))
+    wide = m.groupBy("model_version").agg(
+        pick("own", "n").alias("n"), pick("own", "accuracy").alias("accuracy"),
+        pick("challenger", "accuracy").alias("challenger_accuracy"),
+        pick("own", "weighted_f1").alias("weighted_f1"),
+        pick("challenger", "weighted_f1").alias("challenger_f1"))
     versions = (log.select("model_version").distinct()
                 .where(F.col("model_version") != challenger))
-    joined = (versions.join(own.select("model_version", "n", "accuracy", "weighted_f1"),
-                            "model_version", "left")
-              .join(theirs.select("model_version",
-                                  F.col("accuracy").alias("challenger_accuracy"),
-                                  F.col("weighted_f1").alias("challenger_f1")),
-                    "model_version", "left"))
+    joined = versions.join(wide, "model_version", "left")
     return joined.select(
         "model_version",
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n_common"),

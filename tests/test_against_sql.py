@@ -21,6 +21,7 @@ CASES = [
     (ingest.file_ingest_summary, ingest.FILE_INGEST_SUMMARY_SQL),
     (ingest.validate_samples, ingest.VALIDATE_SAMPLES_SQL),
     (reports.metrics_text_sink, reports.METRICS_TEXT_SINK_SQL),
+    (reports.evaluation_report, reports.EVALUATION_REPORT_SQL),
     (samples.derive_label, samples.DERIVE_LABEL_SQL),
     (samples.row_count, samples.ROW_COUNT_SQL),
     (samples.class_distribution, samples.CLASS_DISTRIBUTION_SQL),

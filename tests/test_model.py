@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
 import pytest
@@ -98,3 +99,48 @@ def test_best_point_ties():
     scores = [FoldScore(100, 5, 0, 10, 0.5), FoldScore(50, 8, 0, 10, 0.5),
               FoldScore(50, 5, 0, 10, 0.5), FoldScore(100, 10, 0, 10, 0.4)]
     assert best_point(scores)[:2] == (50, 5)
+
+
+def _gini(counts):
+    n = sum(counts)
+    return 0.0 if n == 0 else 1.0 - sum((c / n) ** 2 for c in counts)
+
+
+def test_stump_matches_brute_force_split(spark):
+    # Made-up rows: three low-cardinality features and a 3-class label, so the
+    # learner's candidate splits cover every threshold a brute force tries.
+    rng = random.Random(7)
+    rows = []
+    for i in range(300):
+        a, b, c = rng.randint(0, 6), rng.randint(0, 4), rng.randint(0, 9)
+        label = 0 if b <= 1 else (1 if c < 5 else 2)
+        if rng.random() < 0.1:
+            label = rng.randint(0, 2)
+        rows.append((i, float(a), float(b), float(c), label))
+    df = spark.createDataFrame(rows, "sample_id bigint, fa double, fb double, fc double, label int")
+    feats = ["fa", "fb", "fc"]
+
+    best = None
+    for j, f in enumerate(feats):
+        values = sorted({r[j + 1] for r in rows})
+        for t in values[:-1]:
+            left = [0, 0, 0]
+            right = [0, 0, 0]
+            for r in rows:
+                (left if r[j + 1] <= t else right)[r[4]] += 1
+            n = len(rows)
+            imp = sum(left) / n * _gini(left) + sum(right) / n * _gini(right)
+            if best is None or imp < best[0] - 1e-12:
+                best = (imp, f, t, left, right)
+    _, f, t, left, right = best
+
+    model = fit_grade_model(df, 1, 1, features=feats, bootstrap=False,
+                            featureSubsetStrategy="all")
+    tree = forest_stage(model).trees[0]
+    assert tree.depth == 1 and tree.numNodes == 3
+    scored = {r["sample_id"]: r["prediction"] for r in score(model, df).collect()}
+    j = feats.index(f)
+    want_left = float(left.index(max(left)))
+    want_right = float(right.index(max(right)))
+    for r in rows:
+        assert scored[r[0]] == (want_left if r[j + 1] <= t else want_right)
