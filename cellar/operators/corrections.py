@@ -63,6 +63,10 @@ def corrected_samples(samples: DataFrame, corrections: DataFrame) -> DataFrame:
     return apply_winners(base, winning_corrections(corrections))
 
 
+# Width of the time buckets that split one sample's corrections for ranking.
+_BUCKET_MICROS = 3_600_000_000
+
+
 def sample_versions(samples: DataFrame, corrections: DataFrame) -> DataFrame:
     """Version history per sample: the original record, then each correction.
 
@@ -70,28 +74,47 @@ def sample_versions(samples: DataFrame, corrections: DataFrame) -> DataFrame:
     sample's corrections in (changed_at, correction_id) order, valid from
     changed_at. valid_to is the next version's valid_from. Corrections of
     unknown samples are left out.
+
+    Ranking is two-level so that a sample with very many corrections is not
+    sorted in one task: corrections are numbered within (sample, hour of
+    changed_at) groups, and each group's offset is the running count of the
+    sample's earlier groups, computed on the small per-group aggregate.
     """
     base = distinct_samples(samples, ["sample_id", "measured_at", *VALUE_COLUMNS])
     measurements = F.array(*[F.col(m) for m in MEASUREMENTS])
-    v0 = base.select("sample_id", F.lit(0).alias("kind"),
-                     F.lit(None).cast("long").alias("correction_id"),
-                     F.col("measured_at").alias("valid_from"),
-                     F.lit(False).alias("deleted"), F.col(QUALITY).alias("quality"),
-                     measurements.alias("measurements"))
     c = distinct_corrections(corrections, ["correction_id", "sample_id", "op", "changed_at",
                                            *VALUE_COLUMNS])
-    c = c.join(base.select("sample_id"), "sample_id", "left_semi")
+    c = (c.join(base.select("sample_id"), "sample_id", "left_semi")
+         .withColumn("bucket", F.floor(F.unix_micros("changed_at") / F.lit(_BUCKET_MICROS))))
+
+    groups = c.groupBy("sample_id", "bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.min("changed_at").alias("first_from"))
+    by_sample = Window.partitionBy("sample_id").orderBy("bucket")
+    groups = (groups
+              .withColumn("offset", F.coalesce(F.sum("n").over(
+                  by_sample.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+              .withColumn("next_from", F.lead("first_from").over(by_sample))
+              .select("sample_id", "bucket", "offset", "next_from", "first_from"))
+
+    in_group = Window.partitionBy("sample_id", "bucket").orderBy("changed_at", "correction_id")
+    ranked = (c.withColumn("rn", F.row_number().over(in_group))
+              .withColumn("next_local", F.lead("changed_at").over(in_group))
+              .join(groups.drop("first_from"), ["sample_id", "bucket"]))
     deleted = F.col("op") == "delete"
-    vc = c.select("sample_id", F.lit(1).alias("kind"), "correction_id",
-                  F.col("changed_at").alias("valid_from"), deleted.alias("deleted"),
-                  F.when(~deleted, F.col(QUALITY)).alias("quality"),
-                  F.when(~deleted, measurements).alias("measurements"))
-    w = Window.partitionBy("sample_id").orderBy("kind", "valid_from", "correction_id")
-    return (v0.unionByName(vc)
-            .withColumn("version", (F.row_number().over(w) - 1).cast("int"))
-            .withColumn("valid_to", F.lead("valid_from").over(w))
-            .select("sample_id", "version", "correction_id", "valid_from", "valid_to",
-                    "deleted", "quality", "measurements"))
+    versions = ranked.select(
+        "sample_id", (F.col("offset") + F.col("rn")).cast("int").alias("version"),
+        "correction_id", F.col("changed_at").alias("valid_from"),
+        F.coalesce("next_local", "next_from").alias("valid_to"),
+        deleted.alias("deleted"),
+        F.when(~deleted, F.col(QUALITY)).alias("quality"),
+        F.when(~deleted, measurements).alias("measurements"))
+
+    first = groups.groupBy("sample_id").agg(F.min("first_from").alias("valid_to"))
+    originals = base.join(first, "sample_id", "left").select(
+        "sample_id", F.lit(0).alias("version"), F.lit(None).cast("long").alias("correction_id"),
+        F.col("measured_at").alias("valid_from"), "valid_to", F.lit(False).alias("deleted"),
+        F.col(QUALITY).alias("quality"), measurements.alias("measurements"))
+    return originals.unionByName(versions)
 
 
 def samples_known_at(samples: DataFrame, corrections: DataFrame, as_of) -> DataFrame:

@@ -79,17 +79,36 @@ def file_ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 REASONS = ["duplicate", "missing_measurement", "out_of_range", "bad_label"]
 
 
-def validation_reasons(samples: DataFrame) -> DataFrame:
+_COPY_CHUNK = 100_000
+
+
+def validation_reasons(samples: DataFrame, spread_partitions: int | None = None,
+                       copy_chunk: int = _COPY_CHUNK) -> DataFrame:
     """Each sample row with its broken rules; repeated rows kept.
 
     Rows sharing a sample_id are identical, so the table is first reduced to
     (row, copies) with a partial aggregate, and each row is then emitted
     ``copies`` times, all but one flagged 'duplicate'. No sample's copies
-    are sorted or gathered in memory.
+    are sorted or gathered in memory: a row with more than ``copy_chunk``
+    copies is emitted in chunks spread round-robin over ``spread_partitions``
+    (default: the session's shuffle partitions).
     """
     keys = ["sample_id", "dataset", *MEASUREMENTS, "quality"]
     per_row = samples.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
-    expanded = per_row.select(*keys, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("k"))
+    # A row with very many copies is cut into chunks that are spread
+    # round-robin over tasks before the copies are emitted, so no single task
+    # writes out a hot sample; ordinary rows are emitted where they are.
+    chunk = F.lit(copy_chunk)
+    small = per_row.where(F.col("copies") <= chunk).select(
+        *keys, F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("k"))
+    starts = per_row.where(F.col("copies") > chunk).select(*keys, "copies", F.explode(F.sequence(
+        F.lit(0).cast("long"), F.floor((F.col("copies") - 1) / chunk).cast("long"))).alias("c"))
+    parts = spread_partitions or int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    starts = starts.repartition(parts)
+    first = F.col("c") * chunk + 1
+    last = F.least((F.col("c") + 1) * chunk, F.col("copies"))
+    big = starts.select(*keys, F.explode(F.sequence(first, last)).alias("k"))
+    expanded = small.unionByName(big)
     # Range rules look at present values only; a NaN is a missing measurement.
     missing = F.lit(False)
     negative = F.lit(False)

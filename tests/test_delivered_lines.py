@@ -89,6 +89,10 @@ def test_validation_reasons_keep_every_row(spark):
     ]
     got = validation_reasons(spark.createDataFrame(rows, cols)).collect()
     assert len(got) == 7
+    # A chunk of 2 forces the path that spreads a hot sample's copies over tasks.
+    spread = validation_reasons(spark.createDataFrame(rows, cols), 4, copy_chunk=2).collect()
+    assert sorted((r["sample_id"], list(r["reasons"])) for r in spread) == sorted(
+        (r["sample_id"], list(r["reasons"])) for r in got)
     by_id = {}
     for r in got:
         by_id.setdefault(r["sample_id"], []).append(list(r["reasons"]))
