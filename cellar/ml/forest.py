@@ -27,6 +27,11 @@ FOREST_DEFAULTS = dict(
     subsamplingRate=1.0, bootstrap=True, minInstancesPerNode=1, minInfoGain=0.0, seed=42,
 )
 
+# Execution settings that do not change the fitted forest: keep each row's
+# current node between levels instead of re-walking the trees (checkpointed
+# every 10 levels into the session's checkpoint folder).
+FOREST_EXECUTION = dict(cacheNodeIds=True, checkpointInterval=10)
+
 # Hyperparameters reported for a fitted forest, in this order.
 REPORTED_PARAMS = ["numTrees", "maxDepth", "impurity", "maxBins", "seed", "featureSubsetStrategy",
                    "subsamplingRate", "minInstancesPerNode", "minInfoGain", "bootstrap"]
@@ -34,7 +39,8 @@ REPORTED_PARAMS = ["numTrees", "maxDepth", "impurity", "maxBins", "seed", "featu
 
 def forest(num_trees: int = 100, max_depth: int = 8, label: str = "label",
            **overrides) -> RandomForestClassifier:
-    params = {**FOREST_DEFAULTS, "numTrees": num_trees, "maxDepth": max_depth, **overrides}
+    params = {**FOREST_DEFAULTS, **FOREST_EXECUTION, "numTrees": num_trees, "maxDepth": max_depth,
+              **overrides}
     return RandomForestClassifier(featuresCol=FEATURES, labelCol=label, **params)
 
 
