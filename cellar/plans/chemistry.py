@@ -2,7 +2,7 @@
 
 Statistics over the 11 measurements are computed as one wide aggregate
 (one pass, partial aggregation) and unpivoted only after aggregation; see
-:mod:`cellar.operators.reshape`. Reference statistics that later rows are
+:mod:`cellar.operators.reshape`. Baseline statistics that later rows are
 compared against (means and deviations, 22 numbers) are fetched to the
 driver and applied as literals, like the parameters of a fitted scaler.
 """
@@ -142,7 +142,7 @@ def approx_feature_quantiles(spark: SparkSession, tables_dir: str,
                     F.col("z.value").alias("value")))
 
 
-# Reference SQL (DuckDB).
+# The same results as SQL for DuckDB (tables registered as views), used by the tests as an oracle.
 _DISTINCT = "WITH s AS (SELECT DISTINCT * FROM wine_samples)\n"
 
 

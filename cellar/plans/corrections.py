@@ -69,7 +69,7 @@ def grade_change_after_correction(spark: SparkSession, tables_dir: str) -> DataF
             .groupBy("old_label", "new_label").agg(F.count(F.lit(1)).alias("samples")))
 
 
-# Reference SQL (DuckDB).
+# The same results as SQL for DuckDB (tables registered as views), used by the tests as an oracle.
 _M = ", ".join(MEASUREMENTS)
 
 WINNERS_SQL = f"""

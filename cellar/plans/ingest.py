@@ -151,7 +151,7 @@ def validate_samples(spark: SparkSession, tables_dir: str, clean_path: str | Non
     return checked
 
 
-# Reference SQL (DuckDB).
+# The same results as SQL for DuckDB (tables registered as views), used by the tests as an oracle.
 _NUM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 

@@ -402,7 +402,7 @@ def retrain_on_corrected(spark: SparkSession, tables_dir: str, num_trees: int =
              "validation_accuracy double, validation_f1 double")
 
 
-# Reference SQL (DuckDB).
+# The same results as SQL for DuckDB (tables registered as views), used by the tests as an oracle.
 _COMPLETE = " AND ".join(f"{m} IS NOT NULL AND NOT isnan({m})" for m in MEASUREMENTS)
 
 HASH_FOLD_ASSIGN_SQL = """

@@ -65,7 +65,7 @@ def evaluation_report(spark: SparkSession, tables_dir: str, version: str = "fore
         cells.unpersist()
 
 
-# Reference SQL (DuckDB).
+# The same results as SQL for DuckDB (tables registered as views), used by the tests as an oracle.
 METRICS_TEXT_SINK_SQL = """
 WITH samples AS (
   SELECT sample_id, any_value(quality) AS quality FROM wine_samples GROUP BY sample_id

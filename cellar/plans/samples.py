@@ -123,7 +123,7 @@ def incomplete_by_winery(spark: SparkSession, tables_dir: str) -> DataFrame:
                     (F.col("incomplete") / F.col("samples")).alias("share")))
 
 
-# Reference SQL (DuckDB).
+# The same results as SQL for DuckDB (tables registered as views), used by the tests as an oracle.
 DISTINCT_SAMPLES_SQL = """
 WITH s AS (SELECT DISTINCT * FROM wine_samples)
 """

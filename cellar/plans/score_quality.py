@@ -183,7 +183,7 @@ def champion_challenger(spark: SparkSession, tables_dir: str,
         .alias("challenger_wins"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results as SQL for DuckDB (tables registered as views), used by the tests as an oracle.
 # Pairs: distinct scorings with a prediction, joined to distinct graded samples.
 PAIRS_SQL = """
 WITH samples AS (

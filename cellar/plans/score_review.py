@@ -140,7 +140,7 @@ def top2_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), F.avg(hit.cast("double")).alias("top2_accuracy")))
 
 
-# Reference SQL (DuckDB).
+# The same results as SQL for DuckDB (tables registered as views), used by the tests as an oracle.
 SCORINGS_SQL = """
 WITH samples AS (
   SELECT sample_id, any_value(quality) AS quality FROM wine_samples GROUP BY sample_id

@@ -121,7 +121,7 @@ def approx_delay_percentiles(spark: SparkSession, tables_dir: str,
     return agg.select("winery_id", "n", F.col("p")[0].alias("p50"), F.col("p")[1].alias("p95"))
 
 
-# Reference SQL (DuckDB).
+# The same results as SQL for DuckDB (tables registered as views), used by the tests as an oracle.
 _GRADED = """
 WITH s AS (SELECT DISTINCT * FROM wine_samples),
 g AS (SELECT *, CAST(trunc(quality) AS INTEGER) AS label FROM s

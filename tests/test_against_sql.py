@@ -1,4 +1,4 @@
-"""Each deterministic job equals its reference SQL run by DuckDB on the same tables.
+"""Each deterministic job equals its oracle SQL run by DuckDB on the same tables.
 
 Runs on the smallest scale and on the odd tables (nulls, repeated rows and
 repeated keys).
