@@ -11,7 +11,7 @@ from cellar.functions.grades import is_finite
 from cellar.operators.joins import broadcast_if_small
 from cellar.operators.reshape import valid_value
 from cellar.schema import DELIVERED_FIELDS, MEASUREMENTS, SAMPLE_COLUMNS
-from cellar.session import dataset_path
+from cellar.session import dataset_path, path_exists
 from cellar.sources import tables
 from cellar.sources.delimited import classify_lines, is_clean, parse_lines
 
@@ -23,13 +23,6 @@ def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_lines(tables.sample_lines(spark, tables_dir), keep_lineage=False)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def ingest_lines(spark: SparkSession, lines: DataFrame, output_path: str,
                  quarantine_path: str) -> DataFrame:
     """Parse a line table and append new files to the parsed and quarantine tables.
@@ -40,7 +33,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, output_path: str,
     as separate Spark jobs whose output is committed atomically.
     """
     parsed = parse_lines(lines)
-    if _exists(spark, output_path):
+    if path_exists(spark, output_path):
         done = spark.read.parquet(output_path).select("file_name").distinct()
         parsed = parsed.join(broadcast_if_small(done, 1_000_000), "file_name", "left_anti")
     parsed = parsed.select(*INGEST_COLUMNS)

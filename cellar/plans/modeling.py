@@ -27,7 +27,7 @@ from cellar.operators.classification import class_counts, confusion_cells, weigh
 from cellar.operators.corrections import corrected_samples
 from cellar.operators.dedup import distinct_samples, trainable_samples
 from cellar.schema import MEASUREMENTS, SAMPLE_COLUMNS
-from cellar.session import dataset_path
+from cellar.session import dataset_path, is_written, mark_written
 from cellar.sources import tables
 from cellar.sources.models import load_model, save_model
 from cellar.sources.sinks import metrics_text, write_report, write_texts
@@ -47,12 +47,6 @@ def complete_rows(samples: DataFrame, dataset: str) -> DataFrame:
                             ["sample_id", *MEASUREMENTS])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 # ---------------------------------------------------------------- features
 
 
@@ -100,11 +94,12 @@ def forest_fit(spark: SparkSession, tables_dir: str, num_trees: int = 100,
 def _default_model(spark: SparkSession, tables_dir: str, num_trees: int = 100, max_depth: int = 8):
     """The model_fit model, fitted once per input folder and settings and stored."""
     path = dataset_path(spark, tables_dir, "models", f"fit-{num_trees}-{max_depth}")
-    if _exists(spark, f"{path}/metadata"):
+    if is_written(spark, path):
         return load_model(path)
     model = fit_grade_model(training_rows(tables.wine_samples(spark, tables_dir)),
                             num_trees, max_depth)
     save_model(model, path)
+    mark_written(spark, path)
     return model
 
 
@@ -193,13 +188,14 @@ def cv_scores(spark: SparkSession, tables_dir: str, fold_of: str = "random",
     points = grid or default_grid()
     key = hashlib.sha1(json.dumps([fold_of, points, tag]).encode()).hexdigest()[:10]
     path = dataset_path(spark, tables_dir, "cv", key)
-    if _exists(spark, f"{path}/_SUCCESS"):
+    if is_written(spark, path):
         return [FoldScore(**r.asDict()) for r in spark.read.parquet(path).collect()]
     src = samples if samples is not None else tables.wine_samples(spark, tables_dir)
     scores = cross_validate(_folded_training(src, fold_of), points, parallelism)
     spark.createDataFrame([s.__dict__ for s in scores],
                           "num_trees int, max_depth int, fold int, test_rows bigint, f1 double"
                           ).write.mode("overwrite").parquet(path)
+    mark_written(spark, path)
     return scores
 
 
@@ -266,6 +262,7 @@ def train_job(spark: SparkSession, tables_dir: str, model_path: str | None = Non
     write_report(spark, {"class_distribution": distribution, "validation_confusion": cells},
                  f"{path}_report")
     save_model(model, path)
+    mark_written(spark, path)
     m = evaluate(scored_val)
     identity = f"numTrees={trees}, maxDepth={depth}"
     note = spark.createDataFrame([("grade", m["weighted_f1"], m["accuracy"], identity)],
@@ -289,7 +286,7 @@ def train_job(spark: SparkSession, tables_dir: str, model_path: str | None = Non
 def trained_model_path(spark: SparkSession, tables_dir: str) -> str:
     """Path of the model train_job saves, training it first when absent."""
     path = dataset_path(spark, tables_dir, "models", "grade")
-    if not _exists(spark, f"{path}/metadata"):
+    if not is_written(spark, path):
         train_job(spark, tables_dir, path)
     return path
 

@@ -19,12 +19,16 @@ _LOCAL_WORK_DIRS: dict[str, str] = {}
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The checkpoint folder configured for this session, if any."""
-    found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
+    """The shared checkpoint folder configured for this session, if any.
+
+    The configured root (``spark.checkpoint.dir``) is preferred over the
+    per-application subfolder Spark creates inside it, so that results one
+    application stores (a trained model) are found by the next.
+    """
     conf = spark.conf.get("spark.checkpoint.dir", None)
-    return conf or None
+    if conf:
+        return conf
+    return spark.sparkContext.getCheckpointDir() or None
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -87,13 +91,57 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     )
 
 
+def tables_fingerprint(spark: SparkSession, tables_dir: str) -> str:
+    """A short hash of the folder's path and its files' names, sizes and times.
+
+    Reads file-system metadata only. Any change to the input files gives a
+    new fingerprint, so results stored for older inputs are never reused.
+    """
+    import hashlib
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(tables_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode())
+    if fs.exists(root):
+        entries = []
+        it = fs.listFiles(root, True)
+        while it.hasNext():
+            st = it.next()
+            entries.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+        for e in sorted(entries):
+            digest.update(repr(e).encode())
+    return digest.hexdigest()[:12]
+
+
+# Bumped whenever stored results (models, tuning scores) change meaning.
+STORE_VERSION = "v1"
+
+
 def dataset_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     """A stable path under the work folder for outputs derived from ``tables_dir``.
 
     Jobs that hand results to each other (training saves the model that
-    evaluation and scoring load) meet at the same path; outputs of different
-    input folders do not mix.
+    evaluation and scoring load, possibly in another application) meet at
+    the same path; outputs of different inputs never mix.
     """
-    import hashlib
-    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:10]
-    return job_path(spark, f"tables-{tag}", *parts)
+    return job_path(spark, "cellar", STORE_VERSION,
+                    f"tables-{tables_fingerprint(spark, tables_dir)}", *parts)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def mark_written(spark: SparkSession, path: str) -> None:
+    """Create an empty ``_COMPLETE`` marker inside ``path`` once it is fully written."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_COMPLETE")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(marker, True).close()
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` carries the marker of :func:`mark_written`."""
+    return path_exists(spark, f"{path.rstrip('/')}/_COMPLETE")

@@ -11,8 +11,8 @@ import os
 import pytest
 
 from cellar.plans import (
-    chemistry, corrections, ingest, modeling, reports, samples, score_quality, score_review,
-    wineries)
+    chemistry, corrections, ingest, modeling, operations, reports, samples, score_quality,
+    score_review, wineries)
 from conftest import assert_same_rows, duck_views
 
 CASES = [
@@ -70,6 +70,8 @@ CASES = [
     (modeling.assemble_features, modeling.ASSEMBLE_FEATURES_SQL),
     (modeling.scaler_fit, modeling.SCALER_FIT_SQL),
     (modeling.scaler_transform, modeling.SCALER_TRANSFORM_SQL),
+    (operations.scoring_latency, operations.SCORING_LATENCY_SQL),
+    (operations.winery_grade_drift, operations.WINERY_GRADE_DRIFT_SQL),
 ]
 
 SCALES = ["sf0.001", "odd"]
