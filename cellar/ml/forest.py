@@ -51,9 +51,13 @@ def grade_pipeline(num_trees: int = 100, max_depth: int = 8,
                             forest(num_trees, max_depth, **overrides)])
 
 
-def logistic_pipeline(features: list[str] | None = None, max_iter: int = 1000,
-                      tol: float = 1e-9) -> Pipeline:
-    """Multinomial logistic regression without regularisation, on standardised features."""
+def logistic_pipeline(features: list[str] | None = None, max_iter: int = 500,
+                      tol: float = 1e-6) -> Pipeline:
+    """Multinomial logistic regression without regularisation, on standardised features.
+
+    L-BFGS runs until the relative change of the loss falls below ``tol``
+    (or ``max_iter`` iterations).
+    """
     lr = LogisticRegression(featuresCol=FEATURES, labelCol="label", family="multinomial",
                             regParam=0.0, elasticNetParam=0.0, maxIter=max_iter, tol=tol)
     return Pipeline(stages=[assembler(features), standardiser(), lr])

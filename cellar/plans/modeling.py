@@ -4,8 +4,10 @@ Training rows are distinct 'train' samples with all 11 measurements present
 and a usable grade; validation and test rows are chosen the same way from
 their datasets. Fits run on the canonical layout of their input (see
 :func:`cellar.ml.forest.canonical_input`), so a fit depends on its rows
-only. Cross-validation results are stored under the work folder and reused
-by the jobs that select from them.
+only. Cross-validation scores and the default model are cached for the
+length of an application and reused by the jobs that select from them; the
+model train_job saves is shared with later applications (evaluation and
+scoring load it).
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from cellar.operators.classification import class_counts, confusion_cells, weigh
 from cellar.operators.corrections import corrected_samples
 from cellar.operators.dedup import distinct_samples, trainable_samples
 from cellar.schema import MEASUREMENTS, SAMPLE_COLUMNS
-from cellar.session import dataset_path, is_written, mark_written
+from cellar.session import app_cache_path, dataset_path, is_written, mark_written
 from cellar.sources import tables
 from cellar.sources.models import load_model, save_model
 from cellar.sources.sinks import metrics_text, write_report, write_texts
@@ -92,8 +94,8 @@ def forest_fit(spark: SparkSession, tables_dir: str, num_trees: int = 100,
 
 
 def _default_model(spark: SparkSession, tables_dir: str, num_trees: int = 100, max_depth: int = 8):
-    """The model_fit model, fitted once per input folder and settings and stored."""
-    path = dataset_path(spark, tables_dir, "models", f"fit-{num_trees}-{max_depth}")
+    """The model_fit model, fitted once per application, input and settings."""
+    path = app_cache_path(spark, tables_dir, "models", f"fit-{num_trees}-{max_depth}")
     if is_written(spark, path):
         return load_model(path)
     model = fit_grade_model(training_rows(tables.wine_samples(spark, tables_dir)),
@@ -184,10 +186,10 @@ def _folded_training(samples: DataFrame, fold_of: str) -> DataFrame:
 def cv_scores(spark: SparkSession, tables_dir: str, fold_of: str = "random",
               grid: list[tuple[int, int]] | None = None, parallelism: int = 4,
               samples: DataFrame | None = None, tag: str = "wine_samples") -> list[FoldScore]:
-    """Fold scores of the grid, computed once per input and settings and stored."""
+    """Fold scores of the grid, computed once per application, input and settings."""
     points = grid or default_grid()
     key = hashlib.sha1(json.dumps([fold_of, points, tag]).encode()).hexdigest()[:10]
-    path = dataset_path(spark, tables_dir, "cv", key)
+    path = app_cache_path(spark, tables_dir, "cv", key)
     if is_written(spark, path):
         return [FoldScore(**r.asDict()) for r in spark.read.parquet(path).collect()]
     src = samples if samples is not None else tables.wine_samples(spark, tables_dir)

@@ -128,6 +128,18 @@ def dataset_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
                     f"tables-{tables_fingerprint(spark, tables_dir)}", *parts)
 
 
+def app_cache_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """A path for results cached within this application only.
+
+    Jobs of one application that need the same intermediate result (a
+    default model, cross-validation scores) compute it once; another
+    application computes its own.
+    """
+    app = spark.sparkContext.applicationId
+    return job_path(spark, "cellar", STORE_VERSION, "apps", app,
+                    f"tables-{tables_fingerprint(spark, tables_dir)}", *parts)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
