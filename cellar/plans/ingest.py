@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.functions.grades import is_finite
+from cellar.operators.dedup import distinct_samples
 from cellar.operators.joins import broadcast_if_small
 from cellar.operators.reshape import valid_value
 from cellar.schema import DELIVERED_FIELDS, MEASUREMENTS, SAMPLE_COLUMNS
@@ -125,22 +126,23 @@ def validate_samples(spark: SparkSession, tables_dir: str, clean_path: str | Non
                      quarantine_path: str | None = None) -> DataFrame:
     """Split sample records into a clean table and a quarantine with reasons.
 
-    Returns one row per sample row with its reasons; the clean rows (full
-    records, one per valid sample) and the quarantined rows are written as
-    tables, and the reason counts beside the quarantine.
+    The checked rows are computed once and written; the quarantine (invalid
+    rows with their reasons), the reason counts and the clean table (full
+    records of valid rows) are derived from that written table. Returns the
+    checked rows: one per sample row, repeats included.
     """
     samples = tables.wine_samples(spark, tables_dir)
-    checked = validation_reasons(samples)
     base = dataset_path(spark, tables_dir, "validation")
     quarantine = quarantine_path or os.path.join(base, "quarantine")
     clean = clean_path or os.path.join(base, "clean")
+    validation_reasons(samples).write.mode("overwrite").parquet(os.path.join(base, "checked"))
+    checked = spark.read.parquet(os.path.join(base, "checked"))
     checked.where(~F.col("valid")).write.mode("overwrite").parquet(quarantine)
+    (spark.read.parquet(quarantine).select(F.explode("reasons").alias("reason"))
+     .groupBy("reason").count().write.mode("overwrite").parquet(os.path.join(base, "reason_counts")))
     valid_ids = checked.where(F.col("valid")).select("sample_id")
-    (samples.join(valid_ids.distinct(), "sample_id", "left_semi").dropDuplicates(["sample_id"])
-     .select(*SAMPLE_COLUMNS).write.mode("overwrite").parquet(clean))
-    q = spark.read.parquet(quarantine)
-    (q.select(F.explode("reasons").alias("reason")).groupBy("reason").count()
-     .write.mode("overwrite").parquet(os.path.join(base, "reason_counts")))
+    distinct_samples(samples.join(valid_ids, "sample_id", "left_semi"), SAMPLE_COLUMNS).write.mode(
+        "overwrite").parquet(clean)
     return checked
 
 
