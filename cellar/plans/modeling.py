@@ -114,6 +114,52 @@ def model_fit(spark: SparkSession, tables_dir: str, num_trees: int = 100,
         "sample_id", "label", "prediction", "probability")
 
 
+def describe_stages(spark: SparkSession, model) -> DataFrame:
+    """One row per fitted stage: position, class, output column and what it learned."""
+    rows = []
+    for i, st in enumerate(model.stages):
+        kind = type(st).__name__
+        if hasattr(st, "trees"):
+            learned = (f"{st.getNumTrees} trees, {st.numClasses} classes, "
+                       f"{st.totalNumNodes} nodes")
+        elif hasattr(st, "mean"):
+            learned = f"mean and deviation of {len(st.mean)} features"
+        else:
+            learned = f"{len(st.getInputCols())} input columns"
+        out = st.getOrDefault(st.getParam("predictionCol" if hasattr(st, "trees") else "outputCol"))
+        rows.append((i, kind, st.uid, out, learned))
+    return spark.createDataFrame(rows, "stage int, kind string, uid string, output string, learned string")
+
+
+def pipeline_fit(spark: SparkSession, tables_dir: str, num_trees: int = 100,
+                 max_depth: int = 8) -> DataFrame:
+    """Fit assembler, standardiser and forest in order on the training rows; describe each stage."""
+    return describe_stages(spark, _default_model(spark, tables_dir, num_trees, max_depth))
+
+
+def model_save(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Save the fitted model, replacing any model at the path; list the stages written.
+
+    The listing is read back from the saved stage metadata with Spark's JSON
+    reader, so it shows what storage holds.
+    """
+    path = model_path or dataset_path(spark, tables_dir, "models", "saved")
+    save_model(_default_model(spark, tables_dir), path)
+    mark_written(spark, path)
+    meta = spark.read.json(f"{path}/stages/*/metadata")
+    stage_dir = F.regexp_extract(F.col("_metadata.file_path"), r"/stages/([^/]+)/", 1)
+    return meta.select(stage_dir.alias("stage_dir"),
+                       F.col("class").alias("kind"), "uid", F.col("sparkVersion").alias("spark_version"))
+
+
+def model_load(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Load the saved model (saving it first when absent) and describe its stages."""
+    path = model_path or dataset_path(spark, tables_dir, "models", "saved")
+    if not is_written(spark, path):
+        model_save(spark, tables_dir, path)
+    return describe_stages(spark, load_model(path))
+
+
 def batch_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Votes, probabilities and prediction for complete validation, test and unlabelled samples."""
     model = _default_model(spark, tables_dir)

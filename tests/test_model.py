@@ -13,6 +13,7 @@ from cellar.ml.forest import fit_grade_model, forest_stage
 from cellar.ml.scoring import evaluate, score, score_any
 from cellar.ml.tuning import FoldScore, best_point, random_folds
 from cellar.operators.dedup import trainable_samples
+from cellar.plans import modeling
 from cellar.sources import tables
 from cellar.sources.models import load_model, save_model
 
@@ -144,3 +145,13 @@ def test_stump_matches_brute_force_split(spark):
     want_right = float(right.index(max(right)))
     for r in rows:
         assert scored[r[0]] == (want_left if r[j + 1] <= t else want_right)
+
+
+def test_saved_and_loaded_stages_agree(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    path = os.path.join(tempfile.mkdtemp(prefix="cellar-saved-"), "m")
+    saved = {r["uid"]: r["kind"] for r in modeling.model_save(spark, folder, path).collect()}
+    loaded = {r["uid"]: r["kind"] for r in modeling.model_load(spark, folder, path).collect()}
+    fitted = {r["uid"] for r in modeling.pipeline_fit(spark, folder).collect()}
+    assert set(saved) == set(loaded) == fitted and len(saved) == 3
+    assert all(saved[u].endswith(loaded[u]) for u in saved)
