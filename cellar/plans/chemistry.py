@@ -22,12 +22,15 @@ from cellar.operators.reshape import unpivot_features, valid_value, wide_agg
 from cellar.schema import MEASUREMENTS, QUALITY
 from cellar.sources import tables
 
+# Per-feature aggregates of the profile. The mean is the sum over the valid
+# count (samples - nulls - nans), which keeps the buffers of all 12 columns
+# under Spark's field limit for generated aggregation code.
 _PROFILE_STATS = {
     "nulls": lambda c: F.count_if(c.isNull()),
     "nans": lambda c: F.count_if(F.isnan(c)),
     "min": lambda c: F.min(valid_value(c)),
     "max": lambda c: F.max(valid_value(c)),
-    "mean": lambda c: F.avg(valid_value(c)),
+    "total": lambda c: F.sum(valid_value(c)),
     "std": lambda c: F.stddev_samp(valid_value(c)),
 }
 
@@ -39,24 +42,41 @@ def feature_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     wide = wide_agg(s, ["dataset"], feats, _PROFILE_STATS,
                     extra=[F.count(F.lit(1)).alias("samples")])
     long = unpivot_features(wide, ["dataset", "samples"], feats, list(_PROFILE_STATS))
-    return long.select("dataset", "feature", "samples", "nulls", "nans", "min", "max", "mean", "std")
+    valid = F.col("samples") - F.col("nulls") - F.col("nans")
+    return long.select("dataset", "feature", "samples", "nulls", "nans", "min", "max",
+                       F.when(valid > 0, F.col("total") / valid).alias("mean"), "std")
 
 
 def feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pearson correlation of every pair of measurements and the label (66 pairs)."""
+    """Pearson correlation of every pair of measurements and the label (66 pairs).
+
+    Two passes: the 12 means (returned to the driver), then one aggregate of
+    the centred sums of squares and cross products. Centring first keeps the
+    sums numerically stable (density has a mean near 1 and a tiny spread),
+    and the 79 sums stay within whole-stage code generation, which 66
+    separate ``corr`` aggregates (six buffers each) would not.
+    """
     rows = graded_samples(
         tables.wine_samples(spark, tables_dir).where(is_complete(MEASUREMENTS)), MEASUREMENTS)
     variables = MEASUREMENTS + ["label"]
+    x = {v: F.col(v).cast("double") for v in variables}
+    first = rows.agg(*[F.avg(x[v]).alias(v) for v in variables]).first()
+    if first is None or first[variables[0]] is None:
+        return spark.createDataFrame([], "a string, b string, n bigint, correlation double")
+    d = {v: x[v] - F.lit(first[v]) for v in variables}
     pairs = list(combinations(variables, 2))
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"c{i}")
-             for i, (a, b) in enumerate(pairs)]
-    wide = rows.agg(*aggs)
-    items = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"c{i}").alias("corr"))
-             for i, (a, b) in enumerate(pairs)]
-    long = wide.select("n", F.explode(F.array(*items)).alias("_p")).select("_p.*", "n")
-    corr = F.col("corr")
-    return long.select("a", "b", "n", F.when(~F.isnan(corr), corr).alias("correlation"))
+    sums = [F.count(F.lit(1)).alias("n")]
+    sums += [F.sum(d[v] * d[v]).alias(f"ss_{i}") for i, v in enumerate(variables)]
+    sums += [F.sum(d[a] * d[b]).alias(f"sp_{k}") for k, (a, b) in enumerate(pairs)]
+    wide = rows.agg(*sums)
+    idx = {v: i for i, v in enumerate(variables)}
+    items = []
+    for k, (a, b) in enumerate(pairs):
+        ssa, ssb = F.col(f"ss_{idx[a]}"), F.col(f"ss_{idx[b]}")
+        r = F.when((ssa > 0) & (ssb > 0), F.col(f"sp_{k}") / F.sqrt(ssa * ssb))
+        items.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), r.alias("correlation")))
+    return (wide.select("n", F.explode(F.array(*items)).alias("_p"))
+            .select("_p.a", "_p.b", "n", "_p.correlation"))
 
 
 def class_feature_means(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -93,18 +93,24 @@ def forest_fit(spark: SparkSession, tables_dir: str, num_trees: int = 100,
     return spark.createDataFrame(rows, "tree int, depth int, nodes int")
 
 
-def _default_model(spark: SparkSession, tables_dir: str, num_trees: int = 100, max_depth: int = 8):
-    """The model_fit model, fitted once per application, input and settings."""
-    path = app_cache_path(spark, tables_dir, "models", f"fit-{num_trees}-{max_depth}")
+def _fit_once(spark: SparkSession, tables_dir: str, train: DataFrame, num_trees: int,
+              max_depth: int, tag: str = "wine_samples"):
+    """Fit on ``train`` once per application, input, training table and settings."""
+    path = app_cache_path(spark, tables_dir, "models", f"{tag}-{num_trees}-{max_depth}")
     if is_written(spark, path):
         return load_model(path)
-    model = fit_grade_model(training_rows(tables.wine_samples(spark, tables_dir)),
-                            num_trees, max_depth)
+    model = fit_grade_model(train, num_trees, max_depth)
     save_model(model, path)
     mark_written(spark, path)
     return model
 
 
+def _default_model(spark: SparkSession, tables_dir: str, num_trees: int = 100, max_depth: int = 8):
+    """The model_fit model, fitted once per application, input and settings."""
+    train = training_rows(tables.wine_samples(spark, tables_dir))
+    return _fit_once(spark, tables_dir, train, num_trees, max_depth)
+
+
 def model_fit(spark: SparkSession, tables_dir: str, num_trees: int = 100,
               max_depth: int = 8) -> DataFrame:
     """Fit the three-stage model on training rows and score the validation rows."""
@@ -259,7 +265,7 @@ def _refit_best(spark, tables_dir, samples=None, tag="wine_samples"):
     scores = cv_scores(spark, tables_dir, samples=src, tag=tag)
     trees, depth, _ = best_point(scores)
     train, val = training_rows(src), validation_rows(src)
-    model = fit_grade_model(train, trees, depth)
+    model = _fit_once(spark, tables_dir, train, trees, depth, tag)
     return scores, trees, depth, model, train, val
 
 
