@@ -434,8 +434,14 @@ def reproducible_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def retrain_on_corrected(spark: SparkSession, tables_dir: str, num_trees: int = 50,
-                         max_depth: int = 10) -> DataFrame:
-    """Validation quality of the selected setting on the original and the corrected table."""
+                         max_depth: int = 10, original_model_path: str | None = None,
+                         corrected_model_path: str | None = None) -> DataFrame:
+    """Validation quality of the selected setting on the original and the corrected table.
+
+    The corrected table is built as apply_corrections builds it and written
+    once; both models are saved (at the given paths, or under the work
+    folder).
+    """
     samples = tables.wine_samples(spark, tables_dir)
     corrected_path = dataset_path(spark, tables_dir, "samples_corrected_for_training")
     corrected_samples(samples, tables.sample_corrections(spark, tables_dir)).select(
@@ -445,7 +451,8 @@ def retrain_on_corrected(spark: SparkSession, tables_dir: str, num_trees: int =
     for name, src in [("original", samples), ("corrected", corrected)]:
         train, val = training_rows(src), validation_rows(src)
         model = fit_grade_model(train, num_trees, max_depth)
-        save_model(model, dataset_path(spark, tables_dir, "models", f"retrain-{name}"))
+        given = original_model_path if name == "original" else corrected_model_path
+        save_model(model, given or dataset_path(spark, tables_dir, "models", f"retrain-{name}"))
         m = evaluate(score(model, val, ["label"]))
         out.append((name, train.count(), m["n"], m["accuracy"], m["weighted_f1"]))
     return spark.createDataFrame(
