@@ -1,0 +1 @@
+"""Column expressions: labels, text clean-up, UTC time buckets, probability lists."""

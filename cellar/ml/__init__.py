@@ -1,0 +1 @@
+"""The grade model: feature stages, forest, tuning and scoring (MLlib)."""

@@ -1,0 +1 @@
+"""DataFrame building blocks: deduplication, pairs, metrics, corrections, reshaping."""

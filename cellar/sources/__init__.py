@@ -1,0 +1 @@
+"""Readers and writers: laboratory tables, delivered text files, models, reports."""
