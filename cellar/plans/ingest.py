@@ -26,21 +26,29 @@ def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, output_path: str,
                  quarantine_path: str) -> DataFrame:
-    """Parse a line table and append new files to the parsed and quarantine tables.
+    """Parse a line table and add files not seen before to the parsed and quarantine tables.
 
     Files already present in the parsed table are skipped, so rerunning on
-    the same files adds no rows. Lines with a field count other than 12 or
-    any unparsable field also go to the quarantine table. Both appends run
-    as separate Spark jobs whose output is committed atomically.
+    the same files adds no rows. The new files form one batch whose id is an
+    order-independent fingerprint of their names (count and sum of name
+    hashes, computed by Spark). Quarantined lines (field count other than 12
+    or any unparsable field) are written first, then the parsed rows, each to
+    ``batch=<id>`` replacing that folder: a rerun after a failure between or
+    during the writes rewrites the same batch instead of adding rows twice.
     """
     parsed = parse_lines(lines)
     if path_exists(spark, output_path):
         done = spark.read.parquet(output_path).select("file_name").distinct()
         parsed = parsed.join(broadcast_if_small(done, 1_000_000), "file_name", "left_anti")
     parsed = parsed.select(*INGEST_COLUMNS)
-    bad = parsed.where(~is_clean(parsed))
-    bad.write.mode("append").parquet(quarantine_path)
-    parsed.write.mode("append").parquet(output_path)
+    names = parsed.select("file_name").distinct()
+    stamp = names.agg(F.count(F.lit(1)).alias("n"),
+                      F.sum(F.xxhash64("file_name").cast("decimal(38,0)")).alias("h")).first()
+    if stamp["n"]:
+        batch = f"{stamp['n']}x{stamp['h']}"
+        parsed.where(~is_clean(parsed)).write.mode("overwrite").parquet(
+            f"{quarantine_path.rstrip('/')}/batch={batch}")
+        parsed.write.mode("overwrite").parquet(f"{output_path.rstrip('/')}/batch={batch}")
     return spark.read.parquet(output_path).select(*INGEST_COLUMNS)
 
 

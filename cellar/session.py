@@ -114,7 +114,7 @@ def tables_fingerprint(spark: SparkSession, tables_dir: str) -> str:
 
 
 # Bumped whenever stored results (models, tuning scores) change meaning.
-STORE_VERSION = "v1"
+STORE_VERSION = "v2"
 
 
 def dataset_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
