@@ -91,12 +91,23 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     )
 
 
+_FINGERPRINTS: dict[tuple[str, str], str] = {}
+
+
 def tables_fingerprint(spark: SparkSession, tables_dir: str) -> str:
     """A short hash of the folder's path and its files' names, sizes and times.
 
-    Reads file-system metadata only. Any change to the input files gives a
-    new fingerprint, so results stored for older inputs are never reused.
+    Reads file-system metadata only, once per application and folder. Any
+    change to the input files between applications gives a new fingerprint,
+    so results stored for older inputs are never reused.
     """
+    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+    if key not in _FINGERPRINTS:
+        _FINGERPRINTS[key] = _list_fingerprint(spark, tables_dir)
+    return _FINGERPRINTS[key]
+
+
+def _list_fingerprint(spark: SparkSession, tables_dir: str) -> str:
     import hashlib
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(tables_dir)
