@@ -23,7 +23,7 @@ A line table has columns ``file_name``, ``line_no`` (1-based) and ``line``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellar.schema import DELIVERED_FIELDS
@@ -83,14 +83,24 @@ def is_clean(parsed: DataFrame) -> Column:
 def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     """A line table (file_name, line_no, line) from delivered files under ``path``.
 
-    Each file is read whole and split on line feeds, which is what gives
-    every line its 1-based number within its file; one task handles one
-    file, so a delivery's size bounds the work per task. A final line feed
-    does not start an extra empty line.
+    Files are read as text split only on line feeds, so carriage returns
+    stay in the line as delivered. Large files are split into blocks read
+    by different tasks; a line's number is its position within its block
+    plus the line count of the file's earlier blocks, which comes from a
+    per-block aggregate (one row per block). No file is held whole by one task.
     """
-    raw = (spark.read.text(path, wholetext=True)
-           .select(F.col("_metadata.file_path").alias("file_name"), "value"))
-    parts = F.split(F.col("value"), "\n", -1)
-    trimmed = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    return raw.select("file_name", F.posexplode(trimmed).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    raw = (spark.read.text(path, lineSep="\n")
+           .select(F.col("_metadata.file_path").alias("file_name"),
+                   F.col("_metadata.file_block_start").alias("block"),
+                   F.monotonically_increasing_id().alias("pos"),
+                   F.col("value").alias("line")))
+    blocks = raw.groupBy("file_name", "block").agg(
+        F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    numbered = raw.join(blocks.select("file_name", "block", "first_pos", "before"),
+                        ["file_name", "block"])
+    return numbered.select(
+        "file_name", (F.col("pos") - F.col("first_pos") + F.col("before") + 1).alias("line_no"),
+        "line")

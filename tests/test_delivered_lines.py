@@ -74,6 +74,25 @@ def test_read_delivered_files_numbers_lines(spark):
     assert parse_lines(read_delivered_files(spark, folder)).count() == 2
 
 
+def test_line_numbers_across_file_blocks(spark):
+    folder = tempfile.mkdtemp(prefix="cellar-blocks-")
+    lines = ["header\r"] + [f"{i};{GOOD}\r" for i in range(200)] + ["", " \t"]
+    with open(os.path.join(folder, "big.csv"), "w", newline="") as fh:
+        fh.write("\n".join(lines) + "\n")
+    with open(os.path.join(folder, "small.csv"), "w", newline="") as fh:
+        fh.write("h\n" + GOOD + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        got = read_delivered_files(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    big = sorted((r["line_no"], r["line"]) for r in got if r["file_name"].endswith("big.csv"))
+    assert big == list(enumerate(lines, start=1))
+    small = sorted(r["line_no"] for r in got if r["file_name"].endswith("small.csv"))
+    assert small == [1, 2]
+
+
 def test_validation_reasons_keep_every_row(spark):
     cols = ("sample_id bigint, dataset string, fixed_acidity double, volatile_acidity double, "
             "citric_acid double, residual_sugar double, chlorides double, free_sulfur_dioxide double, "
