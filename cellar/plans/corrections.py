@@ -52,7 +52,8 @@ def orphan_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corrections naming a sample_id the sample table does not have."""
     c = distinct_corrections(tables.sample_corrections(spark, tables_dir),
                              ["correction_id", "sample_id", "op", "changed_at"])
-    known = tables.wine_samples(spark, tables_dir, ["sample_id"])
+    # Known ids once each: repeated deliveries collapse map-side before the join.
+    known = tables.wine_samples(spark, tables_dir, ["sample_id"]).distinct()
     return c.join(known, "sample_id", "left_anti").select(
         "correction_id", "sample_id", "op", "changed_at")
 
