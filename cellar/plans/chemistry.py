@@ -139,7 +139,7 @@ QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
 
 def approx_feature_quantiles(spark: SparkSession, tables_dir: str,
                              quantiles: list[float] | None = None,
-                             accuracy: int = 10_000) -> DataFrame:
+                             accuracy: int = 1_000) -> DataFrame:
     """Approximate percentiles of every measurement per colour group.
 
     ``percentile_approx`` keeps a mergeable sketch per group (relative rank

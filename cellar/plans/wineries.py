@@ -109,7 +109,7 @@ def approx_distinct_lots(spark: SparkSession, tables_dir: str, rsd: float = 0.02
 
 
 def approx_delay_percentiles(spark: SparkSession, tables_dir: str,
-                             accuracy: int = 10_000) -> DataFrame:
+                             accuracy: int = 1_000) -> DataFrame:
     """Exact sample count and approximate median and 95th percentile delay per winery."""
     s = distinct_samples(tables.wine_samples(spark, tables_dir),
                          ["sample_id", "winery_id", "measured_at", "received_at"])

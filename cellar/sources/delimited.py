@@ -31,23 +31,35 @@ from cellar.schema import DELIVERED_FIELDS
 # An optionally signed decimal number with '.' as point and optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# The characters such a number is made of. A string of only these characters
+# that casts to DOUBLE is exactly a match of NUMBER_PATTERN: the cast rejects
+# every other arrangement, and the Java-only forms it would accept (``1d``,
+# ``Infinity``, ``NaN``, hex) need other characters.
+NUMBER_CHARS = "0123456789+-.eE"
+
 FIELD_SEPARATOR = ";"
 
 
 def parse_field(raw: Column) -> Column:
-    """A delivered field as DOUBLE, or null when it is not a plain number."""
-    trimmed = F.regexp_replace(raw, r"^[ \t]+|[ \t]+$", "")
-    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
+    """A delivered field as DOUBLE, or null when it is not a plain number.
+
+    Built from a character-set check and ``try_cast``, with no regular
+    expression per field.
+    """
+    trimmed = F.trim(raw, F.lit(" \t"))
+    plain = F.translate(trimmed, NUMBER_CHARS, "") == F.lit("")
+    return F.when(plain, trimmed.try_cast("double"))
 
 
 def is_blank(line: Column) -> Column:
     """True for a line that is empty after removing spaces, tabs and CRs."""
-    return F.regexp_replace(line, r"[ \t\r]", "") == F.lit("")
+    return F.translate(line, " \t\r", "") == F.lit("")
 
 
 def split_fields(line: Column) -> Column:
     """The line without one trailing CR, split on ';' (empty fields kept)."""
-    return F.split(F.regexp_replace(line, r"\r$", ""), FIELD_SEPARATOR, -1)
+    body = F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
+    return F.split(body, FIELD_SEPARATOR, -1)
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
