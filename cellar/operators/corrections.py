@@ -134,3 +134,17 @@ def samples_known_at(samples: DataFrame, corrections: DataFrame, as_of) -> DataF
     return merged.select("sample_id", QUALITY,
                          F.array(*[F.col(m) for m in MEASUREMENTS]).alias("measurements"),
                          "corrected")
+
+
+def orphans(corrections: DataFrame, samples: DataFrame) -> DataFrame:
+    """Distinct corrections (op normalised) whose sample_id no sample row has.
+
+    Known samples are taken once per delivery (sample_id, received_at),
+    which copies share, so both sides reach the anti-join straight from a
+    shuffle on sample_id and adaptive execution can split the partition of
+    a sample with very many corrections.
+    """
+    c = distinct_corrections(corrections, ["correction_id", "sample_id", "op", "changed_at"])
+    known = samples.select("sample_id", "received_at").distinct().select("sample_id")
+    return c.join(known, "sample_id", "left_anti").select(
+        "correction_id", "sample_id", "op", "changed_at")

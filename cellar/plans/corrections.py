@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from cellar.functions.grades import graded_label
 from cellar.operators.corrections import (
-    corrected_samples, sample_versions, samples_known_at, winning_corrections)
-from cellar.operators.dedup import distinct_corrections, distinct_samples
+    corrected_samples, orphans, sample_versions, samples_known_at, winning_corrections)
+from cellar.operators.dedup import distinct_samples
 from cellar.schema import MEASUREMENTS, SAMPLE_COLUMNS
 from cellar.session import dataset_path
 from cellar.sources import tables
@@ -50,12 +50,8 @@ def samples_as_of(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAUL
 
 def orphan_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corrections naming a sample_id the sample table does not have."""
-    c = distinct_corrections(tables.sample_corrections(spark, tables_dir),
-                             ["correction_id", "sample_id", "op", "changed_at"])
-    # Known ids once each: repeated deliveries collapse map-side before the join.
-    known = tables.wine_samples(spark, tables_dir, ["sample_id"]).distinct()
-    return c.join(known, "sample_id", "left_anti").select(
-        "correction_id", "sample_id", "op", "changed_at")
+    return orphans(tables.sample_corrections(spark, tables_dir),
+                   tables.wine_samples(spark, tables_dir))
 
 
 def grade_change_after_correction(spark: SparkSession, tables_dir: str) -> DataFrame:
