@@ -63,8 +63,8 @@ def corrected_samples(samples: DataFrame, corrections: DataFrame) -> DataFrame:
     return apply_winners(base, winning_corrections(corrections))
 
 
-# Width of the time buckets that split one sample's corrections for ranking.
-_BUCKET_MICROS = 3_600_000_000
+_MICROS_PER_SECOND = 1_000_000
+_MICROS_PER_HOUR = 3_600_000_000
 
 
 def sample_versions(samples: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -75,31 +75,45 @@ def sample_versions(samples: DataFrame, corrections: DataFrame) -> DataFrame:
     changed_at. valid_to is the next version's valid_from. Corrections of
     unknown samples are left out.
 
-    Ranking is two-level so that a sample with very many corrections is not
-    sorted in one task: corrections are numbered within (sample, hour of
-    changed_at) groups, and each group's offset is the running count of the
-    sample's earlier groups, computed on the small per-group aggregate.
+    Ranking is hierarchical so that a sample with very many corrections is
+    never sorted in one task: per sample, hour groups get a running offset
+    (a window over at most the hours of the data's span); per (sample, hour),
+    second groups get a running offset (at most 3,600 rows); corrections are
+    numbered within (sample, second), where only exact ties on the second
+    meet.
     """
     base = distinct_samples(samples, ["sample_id", "measured_at", *VALUE_COLUMNS])
     measurements = F.array(*[F.col(m) for m in MEASUREMENTS])
     c = distinct_corrections(corrections, ["correction_id", "sample_id", "op", "changed_at",
                                            *VALUE_COLUMNS])
+    micros = F.unix_micros("changed_at")
     c = (c.join(base.select("sample_id"), "sample_id", "left_semi")
-         .withColumn("bucket", F.floor(F.unix_micros("changed_at") / F.lit(_BUCKET_MICROS))))
+         .withColumn("second", F.floor(micros / F.lit(_MICROS_PER_SECOND)))
+         .withColumn("hour", F.floor(micros / F.lit(_MICROS_PER_HOUR))))
 
-    groups = c.groupBy("sample_id", "bucket").agg(
+    def running(df, part, order):
+        w = Window.partitionBy(*part).orderBy(order)
+        return (df.withColumn("offset", F.coalesce(F.sum("n").over(
+                    w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+                .withColumn("next_from", F.lead("first_from").over(w)))
+
+    seconds = c.groupBy("sample_id", "hour", "second").agg(
         F.count(F.lit(1)).alias("n"), F.min("changed_at").alias("first_from"))
-    by_sample = Window.partitionBy("sample_id").orderBy("bucket")
-    groups = (groups
-              .withColumn("offset", F.coalesce(F.sum("n").over(
-                  by_sample.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-              .withColumn("next_from", F.lead("first_from").over(by_sample))
-              .select("sample_id", "bucket", "offset", "next_from", "first_from"))
-
-    in_group = Window.partitionBy("sample_id", "bucket").orderBy("changed_at", "correction_id")
-    ranked = (c.withColumn("rn", F.row_number().over(in_group))
-              .withColumn("next_local", F.lead("changed_at").over(in_group))
-              .join(groups.drop("first_from"), ["sample_id", "bucket"]))
+    hours = seconds.groupBy("sample_id", "hour").agg(
+        F.sum("n").alias("n"), F.min("first_from").alias("first_from"))
+    hours = running(hours, ["sample_id"], "hour").select(
+        "sample_id", "hour", F.col("offset").alias("hour_offset"),
+        F.col("next_from").alias("next_hour_from"))
+    seconds = (running(seconds, ["sample_id", "hour"], "second")
+               .join(hours, ["sample_id", "hour"])
+               .select("sample_id", "second",
+                       (F.col("hour_offset") + F.col("offset")).alias("offset"),
+                       F.coalesce("next_from", "next_hour_from").alias("next_from")))
+
+    in_second = Window.partitionBy("sample_id", "second").orderBy("changed_at", "correction_id")
+    ranked = (c.withColumn("rn", F.row_number().over(in_second))
+              .withColumn("next_local", F.lead("changed_at").over(in_second))
+              .join(seconds, ["sample_id", "second"]))
     deleted = F.col("op") == "delete"
     versions = ranked.select(
         "sample_id", (F.col("offset") + F.col("rn")).cast("int").alias("version"),
@@ -109,7 +123,7 @@ def sample_versions(samples: DataFrame, corrections: DataFrame) -> DataFrame:
         F.when(~deleted, F.col(QUALITY)).alias("quality"),
         F.when(~deleted, measurements).alias("measurements"))
 
-    first = groups.groupBy("sample_id").agg(F.min("first_from").alias("valid_to"))
+    first = c.groupBy("sample_id").agg(F.min("changed_at").alias("valid_to"))
     originals = base.join(first, "sample_id", "left").select(
         "sample_id", F.lit(0).alias("version"), F.lit(None).cast("long").alias("correction_id"),
         F.col("measured_at").alias("valid_from"), "valid_to", F.lit(False).alias("deleted"),
