@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -311,13 +312,17 @@ def train_job(spark: SparkSession, tables_dir: str, model_path: str | None = Non
     labelled = (train.select(F.lit("train").alias("dataset"), "label")
                 .unionByName(val.select(F.lit("validation").alias("dataset"), "label")))
     distribution = labelled.groupBy("dataset", "label").agg(F.count(F.lit(1)).alias("samples"))
-    scored_val = score(model, val, ["sample_id", "label"])
-    cells = confusion_cells(scored_val)
-    write_report(spark, {"class_distribution": distribution, "validation_confusion": cells},
-                 f"{path}_report")
-    save_model(model, path)
-    mark_written(spark, path)
-    m = evaluate(scored_val)
+    # Scored once: the written confusion matrix and the metrics both read it.
+    scored_val = score(model, val, ["sample_id", "label"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cells = confusion_cells(scored_val)
+        write_report(spark, {"class_distribution": distribution, "validation_confusion": cells},
+                     f"{path}_report")
+        save_model(model, path)
+        mark_written(spark, path)
+        m = evaluate(scored_val)
+    finally:
+        scored_val.unpersist()
     identity = f"numTrees={trees}, maxDepth={depth}"
     note = spark.createDataFrame([("grade", m["weighted_f1"], m["accuracy"], identity)],
                                  "model string, f1 double, acc double, identity string")
@@ -357,7 +362,9 @@ def evaluate_job(spark: SparkSession, tables_dir: str, model_path: str | None =
     model = load_model(path)
     samples = tables.wine_samples(spark, tables_dir)
     test = trainable_samples(samples, "test")
-    scored = score(model, test, ["sample_id", "quality", "label"])
+    # Scored once: the confusion cells and the listed sample both read it.
+    scored = score(model, test, ["sample_id", "quality", "label"]).persist(
+        StorageLevel.MEMORY_AND_DISK)
     cells = confusion_cells(scored).persist()
     try:
         row = weighted_metrics(class_counts(cells)).first()
@@ -381,6 +388,7 @@ def evaluate_job(spark: SparkSession, tables_dir: str, model_path: str | None =
         return spark.createDataFrame(metrics, "metric string, value double")
     finally:
         cells.unpersist()
+        scored.unpersist()
 
 
 def batch_score_job(spark: SparkSession, tables_dir: str, model_path: str | None = None,
