@@ -1,7 +1,7 @@
 """Weighted classification metrics from confusion cells.
 
-The golden matrix is the one recorded by the original grade model's run on
-its 160-row test file; the metrics it reported must follow exactly.
+The golden matrix is a recorded evaluation of a grade model on a 160-row
+test file; the four metrics recorded with it must follow from it exactly.
 """
 
 from __future__ import annotations
