@@ -1,2 +1,63 @@
-"""From raw documents to packed training sequences, stage by stage."""
-STAGES = []
+"""From raw documents to packed training sequences, stage by stage.
+
+Each stage reads what the one before has written, so a lost executor or a
+restarted job goes on from the last finished stage's files.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cellar.llm import jaccard, line_runs, mixing, packing, quality
+from cellar.llm.tables import documents, stored
+
+
+def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the quality rules together find good."""
+    verdicts = quality.judge_documents(docs).where("kept").select("doc_id")
+    return docs.join(stored(verdicts, "good-text"), "doc_id", "left_semi")
+
+
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Texts without line runs that occur earlier; whole copies, left without words, go."""
+    cut = line_runs.drop_repeated_runs(docs)
+    return (cut.where((F.col("removed_lines") == 0) | F.rlike("text", F.lit(r"[^\x20\x09-\x0D]")))
+            .withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns))
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The first document of every group of near duplicates."""
+    first = jaccard.alike_documents(docs).where("doc_id = component_id").select("doc_id")
+    return docs.join(stored(first, "firsts"), "doc_id", "left_semi")
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents as often as the mix takes them, each copy a row."""
+    sizes = stored(mixing.document_words(docs), "words")
+    copies = mixing.mix(sizes, mixing.repeating_weights).where("copies > 0").select("doc_id", "copies")
+    return (docs.join(stored(copies, "copies"), "doc_id")
+            .withColumn("copies", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
+            .select(*docs.columns))
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token pieces with their places in training sequences."""
+    return packing.pack_table(docs)
+
+
+STAGES = [
+    ("quality rules", keep_good_text),
+    ("line dedup", drop_repeated_lines),
+    ("n-gram Jaccard join", keep_one_of_each_group),
+    ("source mixing", mix_sources),
+    ("best-fit packing", pack_sequences),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to ``documents``."""
+    docs = documents(spark, sf_dir)
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    return docs
