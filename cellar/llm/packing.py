@@ -31,7 +31,7 @@ _WS = "\x09-\x0D\x20\x85\xA0  -     　"
 # Byte-level vocabularies never join a character to the white space after it,
 # so a text may be encoded in such parts, each remembered for its next use.
 _PART = re.compile(f"[{_WS}]*[^{_WS}]+|[{_WS}]+")
-_REMEMBERED = 400_000
+_REMEMBERED = 1_000_000
 
 
 class PartEncoder:
@@ -47,17 +47,17 @@ class PartEncoder:
     def encode(self, text: str) -> bytes:
         parts = _PART.findall(text)
         known = self._known
-        new = list({p for p in parts if p not in known})
-        if new:
-            if len(known) > _REMEMBERED:
-                known.clear()
-                new = list(set(parts))
-            for start in range(0, len(new), 10_000):
-                some = new[start:start + 10_000]
-                for part, e in zip(some, self._tokenizer.encode_batch_fast(
-                        some, add_special_tokens=False)):
-                    known[part] = np.asarray(e.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, parts))
+        new = list(set(parts).difference(known))
+        if not new:
+            return b"".join(map(known.__getitem__, parts))
+        # Once the memory is full, what it holds stays: common parts come early.
+        used = known if len(known) < _REMEMBERED else {p: known[p] for p in parts if p in known}
+        for start in range(0, len(new), 10_000):
+            some = new[start:start + 10_000]
+            for part, e in zip(some, self._tokenizer.encode_batch_fast(
+                    some, add_special_tokens=False)):
+                used[part] = np.asarray(e.ids, "<u4").tobytes()
+        return b"".join(map(used.__getitem__, parts))
 
 
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long")
