@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.llm.components import connected_components
@@ -117,44 +117,54 @@ def shingled(docs: DataFrame) -> DataFrame:
 
 
 def shared_segments(sets: DataFrame) -> DataFrame:
-    """Sets under each key that several share, with the key's least set as ``leader``."""
+    """``key`` and ``set_id`` of all keys that several sets share.
+
+    Rows arrive sorted, so a key's sets follow each other and none is held back
+    but the first, which waits for a second one.
+    """
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = leader = last = None
+        key = first = last = None
+        shown = False  # whether the first set of the current key has been sent
         for batch in batches:
             keys, ids = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             if not len(keys):
                 continue
-            new = np.concatenate(([keys[0] != key], keys[1:] != keys[:-1]))
-            first = np.maximum.accumulate(np.where(new, np.arange(len(keys)), -1))
-            leaders = np.where(first >= 0, ids[np.maximum(first, 0)], leader or 0)
-            again = np.concatenate(([keys[0] == key and ids[0] == last],
-                                    (keys[1:] == keys[:-1]) & (ids[1:] == ids[:-1])))
-            rows = (ids != leaders) & ~again
-            key, leader, last = keys[-1], leaders[-1], ids[-1]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[rows]), pa.array(ids[rows]), pa.array(leaders[rows])],
-                names=["key", "set_id", "leader"])
+            joined = np.concatenate(([keys[0] == key], keys[1:] == keys[:-1]))
+            again = joined & np.concatenate(([ids[0] == last], ids[1:] == ids[:-1]))
+            keys_, ids_, joined = keys[~again], ids[~again], joined[~again]
+            if len(keys_):
+                followed = np.concatenate((joined[1:], [False]))
+                rows = joined | followed
+                out = (keys_[rows], ids_[rows])
+                if joined[0] and not shown:
+                    out = (np.append(out[0], key), np.append(out[1], first))
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, out)), names=["key", "set_id"])
+                key, first, last, shown = keys_[-1], ids_[-1], ids[-1], bool(rows[-1])
 
     return (sets.where("keys is not null").select(F.explode("keys").alias("key"), "set_id")
             .repartition("key").sortWithinPartitions("key", "set_id")
-            .mapInArrow(repeated, "key long, set_id long, leader long"))
+            .mapInArrow(repeated, "key long, set_id long"))
 
 
-def verified(pairs: DataFrame, contents: DataFrame) -> DataFrame:
-    """Those of the distinct pairs ``(a, b)`` whose sets are alike enough."""
+def compared(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+    """The distinct pairs ``(a, b)`` with their sets' sizes and how much is ``common``."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            alike = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (v.values.to_numpy() for v in (x, y))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                alike.append(100 * both >= SIMILAR_PERCENT * (len(x) + len(y) - both))
+            sets = [(x.values.to_numpy(), y.values.to_numpy())
+                    for x, y in zip(batch.column(2), batch.column(3))]
+            counts = [[len(x) for x, _ in sets], [len(y) for _, y in sets],
+                      [len(np.intersect1d(x, y, assume_unique=True)) for x, y in sets]]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(alike, pa.bool_()))
+                [*batch.columns[:2], *(pa.array(c, pa.int64()) for c in counts)],
+                names=["a", "b", "n_a", "n_b", "common"])
 
     side = lambda name: contents.select(F.col("set_id").alias(name), F.col("shingles").alias(f"of_{name}"))
     return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "of_a", "of_b")
-            .mapInArrow(compare, "a long, b long"))
+            .mapInArrow(compare, "a long, b long, n_a long, n_b long, common long"))
+
+
+def alike(n_a: Column, n_b: Column, common: Column) -> Column:
+    return 100 * common >= SIMILAR_PERCENT * (n_a + n_b - common)
 
 
 def alike_documents(docs: DataFrame) -> DataFrame:
@@ -164,17 +174,19 @@ def alike_documents(docs: DataFrame) -> DataFrame:
     similarity of 0.75 or more; a component is named by its least ``doc_id``.
     Null and empty texts have no shingles and are linked with nothing.
 
-    Documents with equal sets are one node from the start. Every set is first
-    compared with the least set under each of its keys, which joins most groups
-    of copies without pairing their members. Then the sets that share a key and
-    are still in different components are compared with each other.
+    Documents with equal sets are one node from the start. Under each key, every
+    set is first compared with the hub, the set that shares the most keys in
+    all: of an original and its edited copies that is the original. This joins
+    groups of copies without pairing their members. Then the sets that share a
+    key and are still in different components are compared with each other,
+    unless what each has in common with the hub already rules the pair out.
     """
     sets = stored(shingled(docs), "shingle-sets")
     shared = stored(shared_segments(sets), "shared-segments")
     sizes = stored(sets.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n")), "set-sizes")
 
-    wanted = shared.select("set_id").union(shared.select("leader")).distinct() \
+    wanted = shared.select("set_id").distinct() \
         .join(sizes, "set_id").select(F.col("first_id").alias("doc_id"), "set_id")
 
     def contents_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,28 +200,35 @@ def alike_documents(docs: DataFrame) -> DataFrame:
                       .select("set_id", "text").dropDuplicates(["set_id"])
                       .mapInArrow(contents_of, "set_id long, shingles array<long>"), "set-contents")
 
-    def near_size(pairs: DataFrame) -> DataFrame:
-        """Pairs whose sizes alone do not rule them out."""
-        size = lambda name: sizes.select(F.col("set_id").alias(name), F.col("n").alias(f"n_{name}"))
-        return (pairs.join(size("a"), "a").join(size("b"), "b")
-                .where(100 * F.least("n_a", "n_b") >= SIMILAR_PERCENT * F.greatest("n_a", "n_b"))
-                .select("a", "b"))
-
-    led = shared.select(F.col("leader").alias("a"), F.col("set_id").alias("b")).distinct()
-    links = stored(verified(near_size(led), contents), "set-links")
+    degrees = shared.groupBy("set_id").agg(F.count("*").alias("degree"))
+    hubs = (shared.join(degrees, "set_id").groupBy("key")
+            .agg(F.max_by("set_id", F.struct("degree", "set_id")).alias("hub")))
+    spokes = stored(shared.join(hubs, "key"), "spokes")
+    with_hub = stored(compared(
+        spokes.where("hub <> set_id").select(F.col("hub").alias("a"), F.col("set_id").alias("b"))
+        .distinct(), contents), "with-hubs")
+    is_alike = alike(F.col("n_a"), F.col("n_b"), F.col("common"))
+    links = with_hub.where(is_alike).select("a", "b")
     groups = stored(connected_components(links), "set-groups")
 
-    members = shared.select("key", "set_id").union(shared.select("key", F.col("leader"))).distinct() \
-        .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left") \
-        .withColumn("component", F.coalesce("component", "set_id"))
+    members = (spokes.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+               .withColumn("component", F.coalesce("component", "set_id")))
     mixed = members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")) \
         .where("x <> y").select("key")
-    apart = stored(members.join(mixed, "key"), "apart")
-    other = apart.select("key", F.col("set_id").alias("b"), F.col("component").alias("other"))
-    rest = (apart.withColumnRenamed("set_id", "a").join(other, "key").where("component < other")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            .join(led, ["a", "b"], "left_anti"))
-    more = verified(near_size(rest), contents)
+    # The hub itself has been compared with all others of its key.
+    apart = stored(members.join(mixed, "key").join(with_hub.select(
+        F.col("a").alias("hub"), F.col("b").alias("set_id"), F.col("n_b").alias("n"), "common"),
+        ["hub", "set_id"]).select("key", "hub", "set_id", "component", "n", "common"), "apart")
+    x, y = apart.alias("x"), apart.alias("y")
+    col = lambda side, name: F.col(f"{side}.{name}")
+    most_common = F.least(col("x", "common"), col("y", "common")) + F.least(
+        col("x", "n") - col("x", "common"), col("y", "n") - col("y", "common"))
+    rest = (x.join(y, (col("x", "key") == col("y", "key"))
+                   & (col("x", "component") < col("y", "component"))
+                   & alike(col("x", "n"), col("y", "n"), most_common))
+            .select(F.least("x.set_id", "y.set_id").alias("a"),
+                    F.greatest("x.set_id", "y.set_id").alias("b")).distinct())
+    more = compared(rest, contents).where(is_alike).select("a", "b")
     groups = connected_components(links.union(more)).withColumnRenamed("node", "set_id")
 
     named = (sizes.join(groups, "set_id", "left")
