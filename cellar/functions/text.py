@@ -16,14 +16,6 @@ def strip_space(c: str | Column) -> Column:
     return F.regexp_replace(x, _EDGE_SPACE, "")
 
 
-def normalise_color(c: str | Column = "color") -> Column:
-    """Colour group: trimmed, lower-cased, Unicode NFC; null stays null.
-
-    ' RED' and 'red' fall together and a decomposed 'Rosé' becomes 'rosé'.
-    """
-    return F.lower(F.unicode_normalize(strip_space(c), F.lit("NFC")))
-
-
 def normalise_op(c: str | Column = "op") -> Column:
     """Correction operation: trimmed of white space and lower-cased."""
     return F.lower(strip_space(c))

@@ -50,6 +50,9 @@ def feature_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation of every pair of measurements and the label (66 pairs).
 
+    A pair with a constant variable has no correlation (null), and neither has
+    any pair of an empty table.
+
     Two passes: the 12 means (returned to the driver), then one aggregate of
     the centred sums of squares and cross products. Centring first keeps the
     sums numerically stable (density has a mean near 1 and a tiny spread),
@@ -60,10 +63,9 @@ def feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.wine_samples(spark, tables_dir).where(is_complete(MEASUREMENTS)), MEASUREMENTS)
     variables = MEASUREMENTS + ["label"]
     x = {v: F.col(v).cast("double") for v in variables}
-    first = rows.agg(*[F.avg(x[v]).alias(v) for v in variables]).first()
-    if first is None or first[variables[0]] is None:
-        return spark.createDataFrame([], "a string, b string, n bigint, correlation double")
-    d = {v: x[v] - F.lit(first[v]) for v in variables}
+    first = rows.agg(*[F.avg(x[v]).alias(v) for v in variables],
+                     *[(F.min(x[v]) < F.max(x[v])).alias(f"{v}_varies") for v in variables]).first()
+    d = {v: x[v] - F.lit(first[v] or 0.0) for v in variables}
     pairs = list(combinations(variables, 2))
     sums = [F.count(F.lit(1)).alias("n")]
     sums += [F.sum(d[v] * d[v]).alias(f"ss_{i}") for i, v in enumerate(variables)]
@@ -73,7 +75,8 @@ def feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = []
     for k, (a, b) in enumerate(pairs):
         ssa, ssb = F.col(f"ss_{idx[a]}"), F.col(f"ss_{idx[b]}")
-        r = F.when((ssa > 0) & (ssb > 0), F.col(f"sp_{k}") / F.sqrt(ssa * ssb))
+        r = F.when(F.lit(bool(first[f"{a}_varies"] and first[f"{b}_varies"]))
+                   & (ssa > 0) & (ssb > 0), F.col(f"sp_{k}") / F.sqrt(ssa * ssb))
         items.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), r.alias("correlation")))
     return (wide.select("n", F.explode(F.array(*items)).alias("_p"))
             .select("_p.a", "_p.b", "n", "_p.correlation"))

@@ -12,8 +12,6 @@ scoring load it).
 
 from __future__ import annotations
 
-import hashlib
-import json
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +28,7 @@ from cellar.operators.classification import class_counts, confusion_cells, weigh
 from cellar.operators.corrections import corrected_samples
 from cellar.operators.dedup import distinct_samples, trainable_samples
 from cellar.schema import MEASUREMENTS, SAMPLE_COLUMNS
-from cellar.session import app_cache_path, dataset_path, is_written, mark_written
+from cellar.session import dataset_path, is_written, mark_written
 from cellar.sources import tables
 from cellar.sources.models import load_model, save_model
 from cellar.sources.sinks import metrics_text, write_report, write_texts
@@ -94,22 +92,10 @@ def forest_fit(spark: SparkSession, tables_dir: str, num_trees: int = 100,
     return spark.createDataFrame(rows, "tree int, depth int, nodes int")
 
 
-def _fit_once(spark: SparkSession, tables_dir: str, train: DataFrame, num_trees: int,
-              max_depth: int, tag: str = "wine_samples"):
-    """Fit on ``train`` once per application, input, training table and settings."""
-    path = app_cache_path(spark, tables_dir, "models", f"{tag}-{num_trees}-{max_depth}")
-    if is_written(spark, path):
-        return load_model(path)
-    model = fit_grade_model(train, num_trees, max_depth)
-    save_model(model, path)
-    mark_written(spark, path)
-    return model
-
-
 def _default_model(spark: SparkSession, tables_dir: str, num_trees: int = 100, max_depth: int = 8):
-    """The model_fit model, fitted once per application, input and settings."""
-    train = training_rows(tables.wine_samples(spark, tables_dir))
-    return _fit_once(spark, tables_dir, train, num_trees, max_depth)
+    """A model fitted to the training rows the table holds now."""
+    return fit_grade_model(training_rows(tables.wine_samples(spark, tables_dir)),
+                           num_trees, max_depth)
 
 
 def model_fit(spark: SparkSession, tables_dir: str, num_trees: int = 100,
@@ -238,20 +224,10 @@ def _folded_training(samples: DataFrame, fold_of: str) -> DataFrame:
 
 def cv_scores(spark: SparkSession, tables_dir: str, fold_of: str = "random",
               grid: list[tuple[int, int]] | None = None, parallelism: int = 4,
-              samples: DataFrame | None = None, tag: str = "wine_samples") -> list[FoldScore]:
-    """Fold scores of the grid, computed once per application, input and settings."""
-    points = grid or default_grid()
-    key = hashlib.sha1(json.dumps([fold_of, points, tag]).encode()).hexdigest()[:10]
-    path = app_cache_path(spark, tables_dir, "cv", key)
-    if is_written(spark, path):
-        return [FoldScore(**r.asDict()) for r in spark.read.parquet(path).collect()]
+              samples: DataFrame | None = None) -> list[FoldScore]:
+    """Fold scores of the grid over ``samples``, by default the sample table."""
     src = samples if samples is not None else tables.wine_samples(spark, tables_dir)
-    scores = cross_validate(_folded_training(src, fold_of), points, parallelism)
-    spark.createDataFrame([s.__dict__ for s in scores],
-                          "num_trees int, max_depth int, fold int, test_rows bigint, f1 double"
-                          ).write.mode("overwrite").parquet(path)
-    mark_written(spark, path)
-    return scores
+    return cross_validate(_folded_training(src, fold_of), grid or default_grid(), parallelism)
 
 
 def grid_cross_validate(spark: SparkSession, tables_dir: str, fold_of: str = "random") -> DataFrame:
@@ -261,12 +237,12 @@ def grid_cross_validate(spark: SparkSession, tables_dir: str, fold_of: str = "ra
                                  "num_trees int, max_depth int, fold int, test_rows bigint, f1 double")
 
 
-def _refit_best(spark, tables_dir, samples=None, tag="wine_samples"):
+def _refit_best(spark, tables_dir, samples=None, grid=None):
     src = samples if samples is not None else tables.wine_samples(spark, tables_dir)
-    scores = cv_scores(spark, tables_dir, samples=src, tag=tag)
+    scores = cv_scores(spark, tables_dir, grid=grid, samples=src)
     trees, depth, _ = best_point(scores)
     train, val = training_rows(src), validation_rows(src)
-    model = _fit_once(spark, tables_dir, train, trees, depth, tag)
+    model = fit_grade_model(train, trees, depth)
     return scores, trees, depth, model, train, val
 
 
@@ -300,7 +276,8 @@ def best_params(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_job(spark: SparkSession, tables_dir: str, model_path: str | None = None,
-              samples: DataFrame | None = None, tag: str = "wine_samples") -> DataFrame:
+              samples: DataFrame | None = None,
+              grid: list[tuple[int, int]] | None = None) -> DataFrame:
     """Tune, refit, validate and save the grade model with its metrics note.
 
     Writes beside the model: the class distribution of training and
@@ -308,7 +285,7 @@ def train_job(spark: SparkSession, tables_dir: str, model_path: str | None = Non
     metrics note at ``<model>_metrics``. Returns one row per grid point.
     """
     path = model_path or dataset_path(spark, tables_dir, "models", "grade")
-    scores, trees, depth, model, train, val = _refit_best(spark, tables_dir, samples, tag)
+    scores, trees, depth, model, train, val = _refit_best(spark, tables_dir, samples, grid)
     labelled = (train.select(F.lit("train").alias("dataset"), "label")
                 .unionByName(val.select(F.lit("validation").alias("dataset"), "label")))
     distribution = labelled.groupBy("dataset", "label").agg(F.count(F.lit(1)).alias("samples"))

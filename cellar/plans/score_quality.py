@@ -65,11 +65,16 @@ def class_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def correct_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Correct pairs, total pairs and percentage correct per model version."""
+    """Correct pairs, total pairs and percentage correct per model version.
+
+    A version with scorings but no pair to grade has 0 of 0 and a null percentage.
+    """
     pairs = _pairs(spark, tables_dir)
     hit = F.col("prediction") == F.col("label").cast("double")
-    return (pairs.groupBy("model_version")
-            .agg(F.count_if(hit).alias("correct"), F.count(F.lit(1)).alias("total"))
+    counts = pairs.groupBy("model_version").agg(
+        F.count_if(hit).alias("correct"), F.count(F.lit(1)).alias("total"))
+    return (tables.score_log(spark, tables_dir).select("model_version").distinct()
+            .join(counts, "model_version", "left").fillna(0, ["correct", "total"])
             .select("model_version", "correct", "total",
                     F.try_divide(F.col("correct") * 100.0, F.col("total")).alias("percent")))
 
@@ -269,10 +274,11 @@ FROM stats
 """
 
 CORRECT_RATE_SQL = PAIRS_SQL + """
-SELECT model_version, CAST(count(*) FILTER (WHERE prediction = label) AS BIGINT) AS correct,
-       CAST(count(*) AS BIGINT) AS total,
-       100.0 * count(*) FILTER (WHERE prediction = label) / count(*) AS percent
-FROM pairs GROUP BY model_version
+SELECT v.model_version, CAST(count(*) FILTER (WHERE p.prediction = p.label) AS BIGINT) AS correct,
+       CAST(count(p.label) AS BIGINT) AS total,
+       100.0 * count(*) FILTER (WHERE p.prediction = p.label) / nullif(count(p.label), 0) AS percent
+FROM (SELECT DISTINCT model_version FROM score_log) v LEFT JOIN pairs p USING (model_version)
+GROUP BY v.model_version
 """
 
 METRICS_BY_WINERY_SQL = PAIRS_SQL + _metrics_sql(["model_version", "winery_id"]) + """

@@ -9,6 +9,7 @@ single-machine runs work without configuration.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -91,37 +92,13 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     )
 
 
-_FINGERPRINTS: dict[tuple[str, str], str] = {}
+def tables_name(tables_dir: str) -> str:
+    """A short name for a table folder, from its path alone.
 
-
-def tables_fingerprint(spark: SparkSession, tables_dir: str) -> str:
-    """A short hash of the folder's path and its files' names, sizes and times.
-
-    Reads file-system metadata only, once per application and folder. Any
-    change to the input files between applications gives a new fingerprint,
-    so results stored for older inputs are never reused.
+    It stays when new data arrives, so that jobs go on finding the model an
+    earlier application trained.
     """
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
-    if key not in _FINGERPRINTS:
-        _FINGERPRINTS[key] = _list_fingerprint(spark, tables_dir)
-    return _FINGERPRINTS[key]
-
-
-def _list_fingerprint(spark: SparkSession, tables_dir: str) -> str:
-    import hashlib
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(tables_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    digest = hashlib.sha1(tables_dir.rstrip("/").encode())
-    if fs.exists(root):
-        entries = []
-        it = fs.listFiles(root, True)
-        while it.hasNext():
-            st = it.next()
-            entries.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-        for e in sorted(entries):
-            digest.update(repr(e).encode())
-    return digest.hexdigest()[:12]
+    return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
 # Bumped whenever stored results (models, tuning scores) change meaning.
@@ -136,19 +113,7 @@ def dataset_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     the same path; outputs of different inputs never mix.
     """
     return job_path(spark, "cellar", STORE_VERSION,
-                    f"tables-{tables_fingerprint(spark, tables_dir)}", *parts)
-
-
-def app_cache_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
-    """A path for results cached within this application only.
-
-    Jobs of one application that need the same intermediate result (a
-    default model, cross-validation scores) compute it once; another
-    application computes its own.
-    """
-    app = spark.sparkContext.applicationId
-    return job_path(spark, "cellar", STORE_VERSION, "apps", app,
-                    f"tables-{tables_fingerprint(spark, tables_dir)}", *parts)
+                    f"tables-{tables_name(tables_dir)}", *parts)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

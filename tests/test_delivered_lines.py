@@ -14,7 +14,7 @@ from cellar.sources.delimited import (
     NUMBER_PATTERN, classify_lines, is_clean, parse_field, parse_lines, read_delivered_files)
 
 # Delivered lines and sample rows below are made up for these tests.
-GOOD = "7.4;0.7;0;1.9;0.076;11;34;0.9978;3.51;0.56;9.4;5"
+GOOD = "6.1;0.35;0.5;2.25;0.04;20;80;0.995;3.25;0.45;10.5;6"
 
 
 def _lines(spark, rows):
@@ -37,7 +37,7 @@ def test_parse_rules(spark):
     parsed = {r["line_no"]: r for r in parse_lines(_lines(spark, rows)).collect()
               if r["file_name"] == "a.csv"}
     assert sorted(parsed) == [2, 4, 5, 6, 7, 8]
-    assert parsed[2]["quality"] == 5.0 and parsed[2]["fixed_acidity"] == 7.4
+    assert parsed[2]["quality"] == 6.0 and parsed[2]["fixed_acidity"] == 6.1
     odd = parsed[4]
     assert odd["fixed_acidity"] is None and odd["volatile_acidity"] is None
     assert odd["citric_acid"] is None and odd["residual_sugar"] is None and odd["chlorides"] is None
@@ -45,9 +45,9 @@ def test_parse_rules(spark):
     assert odd["density"] == 0.5 and odd["pH"] == 5.0 and odd["sulphates"] == 0.01
     assert odd["alcohol"] is None and odd["quality"] == 6.0
     assert parsed[5]["field_count"] == 11 and parsed[5]["quality"] is None
-    assert parsed[6]["field_count"] == 13 and parsed[6]["quality"] == 5.0
+    assert parsed[6]["field_count"] == 13 and parsed[6]["quality"] == 6.0
     assert all(parsed[7][c] is None for c in ["fixed_acidity", "quality"])
-    assert parsed[8]["alcohol"] == 9.4
+    assert parsed[8]["alcohol"] == 10.5
     kinds = {(r["file_name"], r["line_no"]): r["kind"] for r in classify_lines(_lines(spark, rows)).collect()}
     assert kinds[("a.csv", 3)] == "blank" and kinds[("b.csv", 1)] == "header"
 
@@ -103,7 +103,7 @@ def test_validation_reasons_keep_every_row(spark):
             "citric_acid double, residual_sugar double, chlorides double, free_sulfur_dioxide double, "
             "total_sulfur_dioxide double, density double, pH double, sulphates double, alcohol double, "
             "quality double")
-    ok = [7.4, 0.7, 0.0, 1.9, 0.076, 11.0, 34.0, 0.9978, 3.51, 0.56, 9.4]
+    ok = [6.1, 0.35, 0.5, 2.25, 0.04, 20.0, 80.0, 0.995, 3.25, 0.45, 10.5]
     rows = [
         (1, "train", *ok, 5.0), (1, "train", *ok, 5.0), (1, "train", *ok, 5.0),
         (2, "train", *ok[:10], float("nan"), 5.5),
