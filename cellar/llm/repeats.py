@@ -109,9 +109,10 @@ def _settle(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     at = F.xxhash64("doc_id", "place")
 
     def at_two_places(hash_col: str) -> DataFrame:
-        return (rows.where(F.col(hash_col) != 0).groupBy(hash_col)
+        """Written first, so that adaptive execution can split a frequent string in the join."""
+        return stored(rows.where(F.col(hash_col) != 0).groupBy(hash_col)
                 .agg(F.min(at).alias("least"), F.max(at).alias("most"))
-                .where("least <> most").select(hash_col, "least"))
+                .where("least <> most").select(hash_col, "least"), "at-two-places")
 
     judged = stored(
         rows.join(at_two_places("inner_hash").drop("least"), "inner_hash")
