@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.llm.components import connected_components
@@ -25,6 +25,9 @@ SIMILAR_PERCENT = 75
 SEGMENT_SHINGLES = 4.5
 #: Chance that a pair of just the least similarity shares no indexed segment.
 MISSED = 1e-9
+#: Shingles of the sets that are compared at once, about; two such blocks meet in a task.
+BLOCK_SHINGLES = 100_000
+MATRIX_COLUMNS = 4096
 
 _SEEDS = np.random.default_rng(5).integers(1, 2 ** 63, 512, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -146,25 +149,74 @@ def shared_segments(sets: DataFrame) -> DataFrame:
             .mapInArrow(repeated, "key long, set_id long"))
 
 
-def compared(pairs: DataFrame, contents: DataFrame) -> DataFrame:
-    """The distinct pairs ``(a, b)`` with their sets' sizes and how much is ``common``."""
+def linked_pairs(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+    """Those of the distinct pairs ``(a, b)`` whose sets are alike."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [(x.values.to_numpy(), y.values.to_numpy())
-                    for x, y in zip(batch.column(2), batch.column(3))]
-            counts = [[len(x) for x, _ in sets], [len(y) for _, y in sets],
-                      [len(np.intersect1d(x, y, assume_unique=True)) for x, y in sets]]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], *(pa.array(c, pa.int64()) for c in counts)],
-                names=["a", "b", "n_a", "n_b", "common"])
+            alike = []
+            for x, y in zip(batch.column(2), batch.column(3)):
+                x, y = x.values.to_numpy(), y.values.to_numpy()
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                alike.append(100 * common >= SIMILAR_PERCENT * (len(x) + len(y) - common))
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(
+                pa.array(alike, pa.bool_()))
 
     side = lambda name: contents.select(F.col("set_id").alias(name), F.col("shingles").alias(f"of_{name}"))
     return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "of_a", "of_b")
-            .mapInArrow(compare, "a long, b long, n_a long, n_b long, common long"))
+            .mapInArrow(compare, "a long, b long"))
+
 
+def joined_up(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set the first one that a chain of links leads to, itself if none.
 
-def alike(n_a: Column, n_b: Column, common: Column) -> Column:
-    return 100 * common >= SIMILAR_PERCENT * (n_a + n_b - common)
+    All sets are compared at once: a product of 0/1 matrices with a column for
+    every shingle that several sets have counts what each two have in common.
+    """
+    n, sizes = len(sets), np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(n), sizes)
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    several = times[column] > 1
+    owner, column = owner[several], (np.cumsum(times > 1) - 1)[column[several]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((n, n), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, MATRIX_COLUMNS):
+        here = slice(*np.searchsorted(column, [start, start + MATRIX_COLUMNS]))
+        has = np.zeros((n, MATRIX_COLUMNS), np.float32)
+        has[owner[here], column[here] - start] = 1
+        common += has @ has.T
+    common = common.astype(np.int64)
+    linked = 100 * common >= SIMILAR_PERCENT * (sizes[:, None] + sizes - common)
+    np.fill_diagonal(linked, True)
+    first = np.arange(n)
+    while True:
+        nearer = np.where(linked, first, n).min(axis=1)
+        if (nearer == first).all():
+            return first
+        first = nearer
+
+
+def links_within(groups: DataFrame, contents: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` that join up the alike sets of each group.
+
+    ``groups`` has a row per ``hub`` and ``set_id``, with the number of ``blocks``
+    that the hub's sets are dealt into. Every two blocks meet in a task of their
+    own, which returns at most one link per set, however many there are.
+    """
+    def compare(table: pa.Table) -> pa.Table:
+        ids = table.column("set_id").to_numpy()
+        first = joined_up([s.values.to_numpy() for s in table.column("shingles")])
+        tied = first != np.arange(len(first))
+        return pa.table({"a": ids[tied], "b": ids[first[tied]]})
+
+    block = F.pmod(F.xxhash64("set_id"), "blocks")
+    return (groups.withColumn("block", block)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .where("block <> other or blocks = 1")
+            .select("hub", F.least("block", "other").alias("x"),
+                    F.greatest("block", "other").alias("y"), "set_id")
+            .join(contents, "set_id")
+            .groupBy("hub", "x", "y").applyInArrow(compare, "a long, b long"))
 
 
 def alike_documents(docs: DataFrame) -> DataFrame:
@@ -177,9 +229,8 @@ def alike_documents(docs: DataFrame) -> DataFrame:
     Documents with equal sets are one node from the start. Under each key, every
     set is first compared with the hub, the set that shares the most keys in
     all: of an original and its edited copies that is the original. This joins
-    groups of copies without pairing their members. Then the sets that share a
-    key and are still in different components are compared with each other,
-    unless what each has in common with the hub already rules the pair out.
+    groups of copies without pairing their members. Only where a hub's sets are
+    still in different components are they compared with each other, in blocks.
     """
     sets = stored(shingled(docs), "shingle-sets")
     shared = stored(shared_segments(sets), "shared-segments")
@@ -203,32 +254,19 @@ def alike_documents(docs: DataFrame) -> DataFrame:
     degrees = shared.groupBy("set_id").agg(F.count("*").alias("degree"))
     hubs = (shared.join(degrees, "set_id").groupBy("key")
             .agg(F.max_by("set_id", F.struct("degree", "set_id")).alias("hub")))
-    spokes = stored(shared.join(hubs, "key"), "spokes")
-    with_hub = stored(compared(
-        spokes.where("hub <> set_id").select(F.col("hub").alias("a"), F.col("set_id").alias("b"))
-        .distinct(), contents), "with-hubs")
-    is_alike = alike(F.col("n_a"), F.col("n_b"), F.col("common"))
-    links = with_hub.where(is_alike).select("a", "b")
-    groups = stored(connected_components(links), "set-groups")
-
-    members = (spokes.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-               .withColumn("component", F.coalesce("component", "set_id")))
-    mixed = members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")) \
-        .where("x <> y").select("key")
-    # The hub itself has been compared with all others of its key.
-    apart = stored(members.join(mixed, "key").join(with_hub.select(
-        F.col("a").alias("hub"), F.col("b").alias("set_id"), F.col("n_b").alias("n"), "common"),
-        ["hub", "set_id"]).select("key", "hub", "set_id", "component", "n", "common"), "apart")
-    x, y = apart.alias("x"), apart.alias("y")
-    col = lambda side, name: F.col(f"{side}.{name}")
-    most_common = F.least(col("x", "common"), col("y", "common")) + F.least(
-        col("x", "n") - col("x", "common"), col("y", "n") - col("y", "common"))
-    rest = (x.join(y, (col("x", "key") == col("y", "key"))
-                   & (col("x", "component") < col("y", "component"))
-                   & alike(col("x", "n"), col("y", "n"), most_common))
-            .select(F.least("x.set_id", "y.set_id").alias("a"),
-                    F.greatest("x.set_id", "y.set_id").alias("b")).distinct())
-    more = compared(rest, contents).where(is_alike).select("a", "b")
+    spokes = stored(shared.join(hubs, "key").select("hub", "set_id").distinct(), "spokes")
+    links = stored(linked_pairs(spokes.where("hub <> set_id").select(
+        F.col("hub").alias("a"), F.col("set_id").alias("b")), contents), "hub-links")
+    groups = stored(connected_components(links), "set-groups").withColumnRenamed("node", "set_id")
+
+    # A hub has been compared with its sets, so two of them are left to compare at least.
+    open_hubs = (spokes.join(groups, "set_id", "left").join(sizes, "set_id").groupBy("hub")
+                 .agg(F.count("*").alias("sets"), F.sum("n").alias("n"),
+                      F.min(F.coalesce("component", "set_id")).alias("least"),
+                      F.max(F.coalesce("component", "set_id")).alias("most"))
+                 .where("sets > 2 and least <> most")
+                 .select("hub", F.ceil(F.col("n") / BLOCK_SHINGLES).alias("blocks")))
+    more = links_within(spokes.join(open_hubs, "hub"), contents)
     groups = connected_components(links.union(more)).withColumnRenamed("node", "set_id")
 
     named = (sizes.join(groups, "set_id", "left")
