@@ -51,6 +51,10 @@ def shingle_set(text: bytes | None) -> np.ndarray:
     return np.unique(shingles)
 
 
+def id_of(shingles: np.ndarray) -> int:
+    return xxhash.xxh3_64_intdigest(shingles.tobytes()) - 2 ** 63
+
+
 def band(size: int) -> int:
     """Size bands widen by a third; small sizes have their own."""
     return size if size < 4 else 4 + int(math.log(size / 4) / math.log(4 / 3) + 1e-9)
@@ -105,7 +109,7 @@ def shingled(docs: DataFrame) -> DataFrame:
             sizes, sets, keys = [], [], []
             for text in batch.column(1):
                 shingles = shingle_set(text.as_py())
-                set_id = xxhash.xxh3_64_intdigest(shingles.tobytes()) - 2 ** 63
+                set_id = id_of(shingles)
                 sizes.append(len(shingles))
                 sets.append(set_id if len(shingles) else None)
                 keys.append(None if set_id in seen or not len(shingles) else segments_of(shingles))
@@ -237,18 +241,20 @@ def alike_documents(docs: DataFrame) -> DataFrame:
     sizes = stored(sets.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n")), "set-sizes")
 
-    wanted = shared.select("set_id").distinct() \
-        .join(sizes, "set_id").select(F.col("first_id").alias("doc_id"), "set_id")
+    wanted = shared.select("set_id").distinct().join(sizes, "set_id").select(
+        F.col("first_id").alias("doc_id"))
 
     def contents_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found = [shingle_set(t.as_py()) for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([shingle_set(t.as_py()).view(np.int64)
-                                            for t in batch.column(1)], pa.list_(pa.int64()))],
+                [pa.array(map(id_of, found), pa.int64()),
+                 pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))],
                 names=["set_id", "shingles"])
 
-    contents = stored(docs.select("doc_id", F.col("text").cast("binary")).join(wanted, "doc_id")
-                      .select("set_id", "text").dropDuplicates(["set_id"])
+    # Rows that repeat a doc_id may repeat a set here, which only repeats its links.
+    contents = stored(docs.select("doc_id", F.col("text").cast("binary"))
+                      .join(wanted, "doc_id", "left_semi").select("text")
                       .mapInArrow(contents_of, "set_id long, shingles array<long>"), "set-contents")
 
     degrees = shared.groupBy("set_id").agg(F.count("*").alias("degree"))

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -201,3 +202,22 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
             licenses.find_licenses(none, licenses.license_notices(spark)),
             sharding.assign_shards(none, ["doc_id"], "size", 3, str(tmp_path / "map"))):
         assert result.count() == 0
+
+
+def test_edited_copies_are_joined_over_several_blocks(spark, monkeypatch):
+    # Each copy changes a little of the one before, so far ends are alike through others only.
+    rng = random.Random(11)
+    words, chain = _text(rng, 120).split(), []
+    for i in range(30):
+        words[4 * i] = f"edit{i}"
+        chain.append(" ".join(words))
+    rows = [(i, t) for i, t in enumerate(chain + [_text(rng, 120) for _ in range(5)])]
+    rng.shuffle(rows)
+    monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", 500)
+    found = _by_id(jaccard.alike_documents(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [found[i].component_id for i in range(35)] == [0] * 30 + list(range(30, 35))
+
+
+def test_joined_up_follows_chains_of_links():
+    sets = [np.arange(a, a + 100, dtype=np.uint64) for a in (0, 500, 10, 20, 510, 900)]
+    assert jaccard.joined_up(sets).tolist() == [0, 1, 0, 0, 1, 5]
