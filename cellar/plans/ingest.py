@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.functions.grades import is_finite
-from cellar.operators.dedup import distinct_samples
 from cellar.operators.joins import broadcast_if_small
 from cellar.operators.reshape import valid_value
 from cellar.schema import DELIVERED_FIELDS, MEASUREMENTS, SAMPLE_COLUMNS
@@ -86,7 +85,7 @@ _COPY_CHUNK = 100_000
 
 def validation_reasons(samples: DataFrame, spread_partitions: int | None = None,
                        copy_chunk: int = _COPY_CHUNK) -> DataFrame:
-    """Each sample row with its broken rules; repeated rows kept.
+    """Each whole sample row with ``valid`` and its broken rules; repeated rows kept.
 
     Rows sharing a sample_id are identical, so the table is first reduced to
     (row, copies) with a partial aggregate, and each row is then emitted
@@ -95,7 +94,7 @@ def validation_reasons(samples: DataFrame, spread_partitions: int | None = None,
     copies is emitted in chunks spread round-robin over ``spread_partitions``
     (default: the session's shuffle partitions).
     """
-    keys = ["sample_id", "dataset", *MEASUREMENTS, "quality"]
+    keys = samples.columns
     per_row = samples.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
     # A row with very many copies is cut into chunks that are spread
     # round-robin over tasks before the copies are emitted, so no single task
@@ -126,18 +125,17 @@ def validation_reasons(samples: DataFrame, spread_partitions: int | None = None,
     flags = [F.col("k") > 1, missing, out_of_range, F.coalesce(bad_label, F.lit(False))]
     reasons = F.filter(F.array(*[F.when(f, F.lit(r)) for f, r in zip(flags, REASONS)]),
                        lambda x: x.isNotNull())
-    return expanded.select("sample_id", "dataset", (F.size(reasons) == 0).alias("valid"),
-                           reasons.alias("reasons"))
+    return expanded.select(*keys, (F.size(reasons) == 0).alias("valid"), reasons.alias("reasons"))
 
 
 def validate_samples(spark: SparkSession, tables_dir: str, clean_path: str | None = None,
                      quarantine_path: str | None = None) -> DataFrame:
     """Split sample records into a clean table and a quarantine with reasons.
 
-    The checked rows are computed once and written; the quarantine (invalid
-    rows with their reasons), the reason counts and the clean table (full
-    records of valid rows) are derived from that written table. Returns the
-    checked rows: one per sample row, repeats included.
+    The checked rows are computed once and written whole; the quarantine
+    (invalid rows with their reasons), the reason counts and the clean table
+    (valid rows) are filtered from that written table. Returns one checked row
+    per sample row, repeats included.
     """
     samples = tables.wine_samples(spark, tables_dir)
     base = dataset_path(spark, tables_dir, "validation")
@@ -148,10 +146,8 @@ def validate_samples(spark: SparkSession, tables_dir: str, clean_path: str | Non
     checked.where(~F.col("valid")).write.mode("overwrite").parquet(quarantine)
     (spark.read.parquet(quarantine).select(F.explode("reasons").alias("reason"))
      .groupBy("reason").count().write.mode("overwrite").parquet(os.path.join(base, "reason_counts")))
-    valid_ids = checked.where(F.col("valid")).select("sample_id")
-    distinct_samples(samples.join(valid_ids, "sample_id", "left_semi"), SAMPLE_COLUMNS).write.mode(
-        "overwrite").parquet(clean)
-    return checked
+    checked.where("valid").select(*SAMPLE_COLUMNS).write.mode("overwrite").parquet(clean)
+    return checked.select("sample_id", "dataset", "valid", "reasons")
 
 
 # The same results as SQL for DuckDB (tables registered as views), used by the tests as an oracle.

@@ -9,9 +9,10 @@ import tempfile
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from cellar.plans.ingest import ingest_lines, validation_reasons
+from cellar.plans.ingest import ingest_lines, validate_samples, validation_reasons
 from cellar.sources.delimited import (
     NUMBER_PATTERN, classify_lines, is_clean, parse_field, parse_lines, read_delivered_files)
+from cellar.sources.tables import wine_samples
 
 # Delivered lines and sample rows below are made up for these tests.
 GOOD = "6.1;0.35;0.5;2.25;0.04;20;80;0.995;3.25;0.45;10.5;6"
@@ -145,3 +146,15 @@ def test_field_rule_matches_decimal_pattern(spark):
         core = t.strip(" \t")
         want = float(core) if re.fullmatch(NUMBER_PATTERN, core) else None
         assert v == want, (t, v, want)
+
+
+def test_quarantine_and_clean_table_hold_whole_rows(spark, sf001, tmp_path):
+    clean, quarantine = str(tmp_path / "clean"), str(tmp_path / "quarantine")
+    checked = validate_samples(spark, sf001, clean, quarantine)
+    samples = wine_samples(spark, sf001)
+    kept = spark.read.parquet(clean).select(*samples.columns)
+    held = spark.read.parquet(quarantine)
+    assert held.count() == checked.where("not valid").count() > 0
+    assert held.where("size(reasons) = 0").count() == 0
+    both = kept.unionByName(held.select(*samples.columns))
+    assert both.exceptAll(samples).count() == samples.exceptAll(both).count() == 0
