@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame
@@ -64,7 +65,8 @@ def logistic_pipeline(features: list[str] | None = None, max_iter: int = 500,
 
 
 def canonical_input(df: DataFrame, key: str = "sample_id", rows: int | None = None,
-                    rows_per_partition: int = 50_000, min_partitions: int = 8) -> DataFrame:
+                    rows_per_partition: int = 50_000, min_partitions: int = 8,
+                    max_partitions: int = 10_000) -> DataFrame:
     """The rows hash-partitioned on ``key`` and sorted within partitions.
 
     The partition count depends only on the number of rows, so the same
@@ -72,16 +74,26 @@ def canonical_input(df: DataFrame, key: str = "sample_id", rows: int | None = No
     unique (training rows are distinct samples).
     """
     n = rows if rows is not None else df.count()
-    parts = max(min_partitions, math.ceil(n / rows_per_partition))
+    parts = min(max_partitions, max(min_partitions, math.ceil(n / rows_per_partition)))
     return df.repartition(parts, key).sortWithinPartitions(key)
 
 
 def fit_grade_model(train: DataFrame, num_trees: int = 100, max_depth: int = 8,
                     features: list[str] | None = None, reproducible: bool = True,
                     **overrides) -> PipelineModel:
-    """Fit the grade pipeline; with ``reproducible`` on the canonical layout."""
-    data = canonical_input(train) if reproducible else train
-    return grade_pipeline(num_trees, max_depth, features, **overrides).fit(data)
+    """Fit the grade pipeline; with ``reproducible`` on the canonical layout.
+
+    The stages and the forest's split search pass over the rows several
+    times, so the laid-out rows are kept until the fit ends.
+    """
+    pipeline = grade_pipeline(num_trees, max_depth, features, **overrides)
+    if not reproducible:
+        return pipeline.fit(train)
+    data = canonical_input(train).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return pipeline.fit(data)
+    finally:
+        data.unpersist()
 
 
 def forest_stage(model: PipelineModel):

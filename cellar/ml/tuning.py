@@ -66,20 +66,25 @@ def cross_validate(folded: DataFrame, grid: list[tuple[int, int]] | None = None,
     try:
         sizes = {r["fold"]: r["n"] for r in
                  data.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
-        total = sum(sizes.values())
-
-        def run(job):
-            fold, (trees, depth) = job
-            train = data.where(F.col("fold") != fold)
+        scores = []
+        for fold in sorted(sizes):
             test = data.where(F.col("fold") == fold)
-            model = fit_grade_model(canonical_input(train, rows=total - sizes[fold]),
-                                    trees, depth, features, reproducible=False)
-            m = evaluate(score(model, test, ["label"]))
-            return FoldScore(trees, depth, fold, sizes[fold], m["weighted_f1"])
-
-        jobs = [(f, p) for f in sorted(sizes) for p in points]
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            return list(pool.map(run, jobs))
+            # Laid out once and shared by all grid points of the fold.
+            train = canonical_input(data.where(F.col("fold") != fold),
+                                    rows=sum(sizes.values()) - sizes[fold])
+            train = train.persist(StorageLevel.MEMORY_AND_DISK)
+
+            def run(point, fold=fold, train=train, test=test):
+                model = fit_grade_model(train, *point, features, reproducible=False)
+                m = evaluate(score(model, test, ["label"]))
+                return FoldScore(*point, fold, sizes[fold], m["weighted_f1"])
+
+            try:
+                with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+                    scores += pool.map(run, points)
+            finally:
+                train.unpersist()
+        return scores
     finally:
         data.unpersist()
 

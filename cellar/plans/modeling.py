@@ -4,10 +4,8 @@ Training rows are distinct 'train' samples with all 11 measurements present
 and a usable grade; validation and test rows are chosen the same way from
 their datasets. Fits run on the canonical layout of their input (see
 :func:`cellar.ml.forest.canonical_input`), so a fit depends on its rows
-only. Cross-validation scores and the default model are cached for the
-length of an application and reused by the jobs that select from them; the
-model train_job saves is shared with later applications (evaluation and
-scoring load it).
+only. Evaluation and scoring load the model train_job saved, also from an
+earlier application, and fail when there is none.
 """
 
 from __future__ import annotations
@@ -28,7 +26,7 @@ from cellar.operators.classification import class_counts, confusion_cells, weigh
 from cellar.operators.corrections import corrected_samples
 from cellar.operators.dedup import distinct_samples, trainable_samples
 from cellar.schema import MEASUREMENTS, SAMPLE_COLUMNS
-from cellar.session import dataset_path, is_written, mark_written
+from cellar.session import dataset_path, path_exists
 from cellar.sources import tables
 from cellar.sources.models import load_model, save_model
 from cellar.sources.sinks import metrics_text, write_report, write_texts
@@ -138,7 +136,6 @@ def model_save(spark: SparkSession, tables_dir: str, model_path: str | None = No
     """
     path = model_path or dataset_path(spark, tables_dir, "models", "saved")
     save_model(_default_model(spark, tables_dir), path)
-    mark_written(spark, path)
     meta = spark.read.json(f"{path}/stages/*/metadata")
     stage_dir = F.regexp_extract(F.col("_metadata.file_path"), r"/stages/([^/]+)/", 1)
     return meta.select(stage_dir.alias("stage_dir"),
@@ -146,11 +143,9 @@ def model_save(spark: SparkSession, tables_dir: str, model_path: str | None = No
 
 
 def model_load(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Load the saved model (saving it first when absent) and describe its stages."""
+    """Load the model that model_save saved and describe its stages."""
     path = model_path or dataset_path(spark, tables_dir, "models", "saved")
-    if not is_written(spark, path):
-        model_save(spark, tables_dir, path)
-    return describe_stages(spark, load_model(path))
+    return describe_stages(spark, saved_grade_model(spark, tables_dir, path))
 
 
 def batch_score(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,19 +232,22 @@ def grid_cross_validate(spark: SparkSession, tables_dir: str, fold_of: str = "ra
                                  "num_trees int, max_depth int, fold int, test_rows bigint, f1 double")
 
 
-def _refit_best(spark, tables_dir, samples=None, grid=None):
-    src = samples if samples is not None else tables.wine_samples(spark, tables_dir)
-    scores = cv_scores(spark, tables_dir, grid=grid, samples=src)
+def select_and_refit(train: DataFrame, grid: list[tuple[int, int]] | None = None):
+    """Cross-validate the grid on ``train`` and refit its best point on all of it.
+
+    Returns (fold scores, trees, depth, fitted model).
+    """
+    scores = cross_validate(random_folds(train, 3, 42), grid or default_grid())
     trees, depth, _ = best_point(scores)
-    train, val = training_rows(src), validation_rows(src)
-    model = fit_grade_model(train, trees, depth)
-    return scores, trees, depth, model, train, val
+    return scores, trees, depth, fit_grade_model(train, trees, depth)
 
 
 def best_model_refit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refit the best grid point on all training rows; report its validation quality."""
-    _, trees, depth, model, train, val = _refit_best(spark, tables_dir)
-    m = evaluate(score(model, val, ["label"]))
+    samples = tables.wine_samples(spark, tables_dir)
+    train = training_rows(samples)
+    _, trees, depth, model = select_and_refit(train)
+    m = evaluate(score(model, validation_rows(samples), ["label"]))
     return spark.createDataFrame(
         [(trees, depth, train.count(), m["n"], m["accuracy"], m["weighted_f1"])],
         "num_trees int, max_depth int, training_rows bigint, validation_rows bigint, "
@@ -268,44 +266,61 @@ def params_table(spark: SparkSession, model) -> DataFrame:
 
 def best_params(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hyperparameters of the selected forest, one row per parameter."""
-    _, _, _, model, _, _ = _refit_best(spark, tables_dir)
+    _, _, _, model = select_and_refit(training_rows(tables.wine_samples(spark, tables_dir)))
     return params_table(spark, model)
 
 
 # ---------------------------------------------------------------- jobs
 
 
-def train_job(spark: SparkSession, tables_dir: str, model_path: str | None = None,
-              samples: DataFrame | None = None,
-              grid: list[tuple[int, int]] | None = None) -> DataFrame:
-    """Tune, refit, validate and save the grade model with its metrics note.
+def save_with_reports(spark: SparkSession, path: str, model, train: DataFrame, val: DataFrame,
+                      trees: int, depth: int) -> dict:
+    """Save a refitted model with its reports and return its validation metrics.
 
-    Writes beside the model: the class distribution of training and
-    validation rows, the validation confusion matrix, and the three-line
-    metrics note at ``<model>_metrics``. Returns one row per grid point.
+    Beside the model: the class distribution of training and validation
+    rows, the validation confusion matrix, and the three-line metrics note at
+    ``<path>_metrics``. The model itself is written last, so that whoever
+    finds it also finds its reports.
     """
-    path = model_path or dataset_path(spark, tables_dir, "models", "grade")
-    scores, trees, depth, model, train, val = _refit_best(spark, tables_dir, samples, grid)
     labelled = (train.select(F.lit("train").alias("dataset"), "label")
                 .unionByName(val.select(F.lit("validation").alias("dataset"), "label")))
     distribution = labelled.groupBy("dataset", "label").agg(F.count(F.lit(1)).alias("samples"))
     # Scored once: the written confusion matrix and the metrics both read it.
-    scored_val = score(model, val, ["sample_id", "label"]).persist(StorageLevel.MEMORY_AND_DISK)
+    scored_val = score(model, val, ["label"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        cells = confusion_cells(scored_val)
-        write_report(spark, {"class_distribution": distribution, "validation_confusion": cells},
-                     f"{path}_report")
-        save_model(model, path)
-        mark_written(spark, path)
+        write_report(spark, {"class_distribution": distribution,
+                             "validation_confusion": confusion_cells(scored_val)}, f"{path}_report")
         m = evaluate(scored_val)
     finally:
         scored_val.unpersist()
-    identity = f"numTrees={trees}, maxDepth={depth}"
-    note = spark.createDataFrame([("grade", m["weighted_f1"], m["accuracy"], identity)],
-                                 "model string, f1 double, acc double, identity string")
+    note = spark.createDataFrame(
+        [("grade", m["weighted_f1"], m["accuracy"], f"numTrees={trees}, maxDepth={depth}")],
+        "model string, f1 double, acc double, identity string")
     write_texts(spark, note.select("model", metrics_text(F.col("f1"), F.col("acc"),
                                                          F.col("identity")).alias("text")),
                 "model", f"{path}_metrics")
+    save_model(model, path)
+    return m
+
+
+def grade_model_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where train_job saves the model of a table folder unless told otherwise."""
+    return dataset_path(spark, tables_dir, "models", "grade")
+
+
+def train_job(spark: SparkSession, tables_dir: str, model_path: str | None = None,
+              samples: DataFrame | None = None,
+              grid: list[tuple[int, int]] | None = None) -> DataFrame:
+    """Tune, refit, validate and save the grade model with its reports.
+
+    See :func:`save_with_reports` for what is written. Returns one row per
+    grid point.
+    """
+    src = samples if samples is not None else tables.wine_samples(spark, tables_dir)
+    train = training_rows(src)
+    scores, trees, depth, model = select_and_refit(train, grid)
+    m = save_with_reports(spark, model_path or grade_model_path(spark, tables_dir), model,
+                          train, validation_rows(src), trees, depth)
     means: dict[tuple[int, int], list[float]] = {}
     for s in scores:
         means.setdefault((s.num_trees, s.max_depth), []).append(s.f1 or 0.0)
@@ -319,12 +334,23 @@ def train_job(spark: SparkSession, tables_dir: str, model_path: str | None = Non
               "validation_f1 double, validation_accuracy double")
 
 
-def trained_model_path(spark: SparkSession, tables_dir: str) -> str:
-    """Path of the model train_job saves, training it first when absent."""
-    path = dataset_path(spark, tables_dir, "models", "grade")
-    if not is_written(spark, path):
-        train_job(spark, tables_dir, path)
-    return path
+def saved_grade_model(spark: SparkSession, tables_dir: str, model_path: str | None = None):
+    """The model at ``model_path``, by default the one train_job saved; fails when there is none."""
+    path = model_path or grade_model_path(spark, tables_dir)
+    if not path_exists(spark, f"{path}/metadata"):
+        raise FileNotFoundError(f"no saved model at {path}: train one first or pass model_path")
+    return load_model(path)
+
+
+def metric_rows(cells: DataFrame) -> list[tuple[str, float | None]]:
+    """Row count, correct count and percentage, and the weighted metrics of confusion cells."""
+    row = weighted_metrics(class_counts(cells)).first()
+    n = 0 if row is None else row["n"]
+    correct = 0 if row is None else row["correct"]
+    return [("row_count", float(n)), ("correct_count", float(correct)),
+            ("correct_percent", None if n == 0 else 100.0 * correct / n),
+            *[(k, None if row is None else row[k])
+              for k in ["accuracy", "weighted_precision", "weighted_recall", "weighted_f1"]]]
 
 
 def evaluate_job(spark: SparkSession, tables_dir: str, model_path: str | None = None,
@@ -334,9 +360,8 @@ def evaluate_job(spark: SparkSession, tables_dir: str, model_path: str | None =
     Returns one row per metric. Every metric and the written confusion matrix
     come from the same scored rows, reduced to confusion cells once.
     """
-    path = model_path or trained_model_path(spark, tables_dir)
     out = report_path or dataset_path(spark, tables_dir, "evaluate_job")
-    model = load_model(path)
+    model = saved_grade_model(spark, tables_dir, model_path)
     samples = tables.wine_samples(spark, tables_dir)
     test = trainable_samples(samples, "test")
     # Scored once: the confusion cells and the listed sample both read it.
@@ -344,13 +369,7 @@ def evaluate_job(spark: SparkSession, tables_dir: str, model_path: str | None =
         StorageLevel.MEMORY_AND_DISK)
     cells = confusion_cells(scored).persist()
     try:
-        row = weighted_metrics(class_counts(cells)).first()
-        n = 0 if row is None else row["n"]
-        correct = 0 if row is None else row["correct"]
-        metrics = [("row_count", float(n)), ("correct_count", float(correct)),
-                   ("correct_percent", None if n == 0 else 100.0 * correct / n)]
-        for k in ["accuracy", "weighted_precision", "weighted_recall", "weighted_f1"]:
-            metrics.append((k, None if row is None else row[k]))
+        metrics = metric_rows(cells)
         imp = forest_stage(model).featureImportances.toArray().tolist()
         sections = {
             "class_distribution": cells.groupBy("label").agg(F.sum("count").alias("count")),
@@ -371,9 +390,8 @@ def evaluate_job(spark: SparkSession, tables_dir: str, model_path: str | None =
 def batch_score_job(spark: SparkSession, tables_dir: str, model_path: str | None = None,
                     output_path: str | None = None) -> DataFrame:
     """Score every distinct sample with the saved model and write the scored table."""
-    path = model_path or trained_model_path(spark, tables_dir)
     out = output_path or dataset_path(spark, tables_dir, "scored_samples")
-    model = load_model(path)
+    model = saved_grade_model(spark, tables_dir, model_path)
     rows = distinct_samples(tables.wine_samples(spark, tables_dir), ["sample_id", *MEASUREMENTS])
     scored = score_any(model, rows, ["sample_id"]).select("sample_id", "valid", "prediction",
                                                           "probability")

@@ -120,16 +120,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def mark_written(spark: SparkSession, path: str) -> None:
-    """Create an empty ``_COMPLETE`` marker inside ``path`` once it is fully written."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_COMPLETE")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(marker, True).close()
-
-
-def is_written(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` carries the marker of :func:`mark_written`."""
-    return path_exists(spark, f"{path.rstrip('/')}/_COMPLETE")
