@@ -151,7 +151,10 @@ def test_saved_and_loaded_stages_agree(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     path = os.path.join(tempfile.mkdtemp(prefix="cellar-saved-"), "m")
     saved = {r["uid"]: r["kind"] for r in modeling.model_save(spark, folder, path).collect()}
-    loaded = {r["uid"]: r["kind"] for r in modeling.model_load(spark, folder, path).collect()}
-    fitted = {r["uid"] for r in modeling.pipeline_fit(spark, folder).collect()}
-    assert set(saved) == set(loaded) == fitted and len(saved) == 3
-    assert all(saved[u].endswith(loaded[u]) for u in saved)
+    loaded = modeling.model_load(spark, folder, path).collect()
+    assert set(saved) == {r["uid"] for r in loaded} and len(saved) == 3
+    assert all(saved[r["uid"]].endswith(r["kind"]) for r in loaded)
+    # A second fit has ids of its own but learns the same.
+    fitted = modeling.pipeline_fit(spark, folder).collect()
+    assert ([(r["kind"], r["output"], r["learned"]) for r in fitted]
+            == [(r["kind"], r["output"], r["learned"]) for r in loaded])
