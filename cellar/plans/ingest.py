@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.functions.grades import is_finite
-from cellar.operators.joins import broadcast_if_small
 from cellar.operators.reshape import valid_value
 from cellar.schema import DELIVERED_FIELDS, MEASUREMENTS, SAMPLE_COLUMNS
 from cellar.session import dataset_path, path_exists
@@ -38,7 +37,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, output_path: str,
     parsed = parse_lines(lines)
     if path_exists(spark, output_path):
         done = spark.read.parquet(output_path).select("file_name").distinct()
-        parsed = parsed.join(broadcast_if_small(done, 1_000_000), "file_name", "left_anti")
+        parsed = parsed.join(done, "file_name", "left_anti")
     parsed = parsed.select(*INGEST_COLUMNS)
     names = parsed.select("file_name").distinct()
     stamp = names.agg(F.count(F.lit(1)).alias("n"),

@@ -14,7 +14,6 @@ from cellar.functions.grades import is_complete, truncated_label
 from cellar.functions.text import strip_space
 from cellar.functions.time import hours_between, utc_month
 from cellar.operators.dedup import distinct_samples, graded_samples
-from cellar.operators.joins import join_dimension
 from cellar.schema import MEASUREMENTS, SAMPLE_COLUMNS
 from cellar.session import dataset_path
 from cellar.sources import tables
@@ -118,7 +117,7 @@ def incomplete_by_winery(spark: SparkSession, tables_dir: str) -> DataFrame:
                 F.count_if(~is_complete(MEASUREMENTS)).alias("incomplete")))
     names = tables.wineries(spark, tables_dir, ["winery_id", "winery_name"]).select(
         "winery_id", strip_space("winery_name").alias("winery_name"))
-    return (join_dimension(per, names, "winery_id", "left")
+    return (per.join(names, "winery_id", "left")
             .select("winery_id", "winery_name", "samples", "incomplete",
                     (F.col("incomplete") / F.col("samples")).alias("share")))
 

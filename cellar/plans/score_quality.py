@@ -17,7 +17,6 @@ from cellar.operators.classification import (
     class_counts, confusion_cells, metrics_of_pairs, per_class_metrics)
 from cellar.operators.colors import with_color_group
 from cellar.operators.dedup import distinct_scorings, graded_samples
-from cellar.operators.joins import join_dimension
 from cellar.operators.pairs import scored_pairs
 from cellar.session import dataset_path
 from cellar.sources import tables
@@ -90,7 +89,7 @@ def metrics_by_winery(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = metrics_of_pairs(pairs, groups)
     names = tables.wineries(spark, tables_dir, ["winery_id", "winery_name"]).select(
         "winery_id", strip_space("winery_name").alias("winery_name"))
-    return (join_dimension(m, names, "winery_id", "left")
+    return (m.join(names, "winery_id", "left")
             .select("model_version", "winery_id", "winery_name", "n", "accuracy", "weighted_f1"))
 
 

@@ -14,7 +14,6 @@ from cellar.functions.text import strip_space
 from cellar.functions.time import hours_between
 from cellar.operators.colors import with_color_group
 from cellar.operators.dedup import distinct_samples, graded_samples
-from cellar.operators.joins import broadcast_if_small, join_dimension
 from cellar.sources import tables
 
 
@@ -33,7 +32,7 @@ def region_quality_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_winery = (g.where(F.col("winery_id").isNotNull()).groupBy("winery_id")
                   .agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("label_sum")))
     geo = tables.wineries(spark, tables_dir, ["winery_id", "country", "region"])
-    placed = per_winery.join(broadcast_if_small(geo), "winery_id", "inner")
+    placed = per_winery.join(geo, "winery_id", "inner")
     rolled = (placed.rollup("country", "region")
               .agg(F.sum("n").alias("samples"), F.sum("label_sum").alias("label_sum"),
                    F.grouping_id().alias("gid")))
@@ -55,7 +54,7 @@ def winery_quality_summary(spark: SparkSession, tables_dir: str, fine_label: int
                 F.count_if(label >= fine_label).alias("fine"),
                 F.min("measured_at").alias("first_measured"),
                 F.max("measured_at").alias("last_measured")))
-    return (join_dimension(per, _clean_names(spark, tables_dir), "winery_id", "left")
+    return (per.join(_clean_names(spark, tables_dir), "winery_id", "left")
             .select("winery_id", "winery_name", "samples", "graded", "mean_label",
                     F.try_divide(F.col("fine"), F.col("graded")).cast("double").alias("fine_share"),
                     "first_measured", "last_measured"))
