@@ -17,14 +17,27 @@ RUN_WORDS = 50
 LINES = "doc_id long, lines array<long>, words array<long>, prints array<struct<line:int, print:long>>"
 
 
+def windows(upto: np.ndarray, run_words: int) -> list[tuple[int, int]]:
+    """Shortest windows of ``run_words`` words that begin or end with each line.
+
+    ``upto`` has the number of words before each line, and of all lines last. A
+    window is its first line and the one after its last.
+    """
+    ends = np.searchsorted(upto, upto[:-1] + run_words)
+    starts = np.searchsorted(upto, upto[1:] - run_words, side="right") - 1
+    begun, ended = np.flatnonzero(ends < len(upto)), np.flatnonzero(starts >= 0)
+    return sorted({*zip(begun.tolist(), ends[begun].tolist()),
+                   *zip(starts[ended].tolist(), (ended + 1).tolist())})
+
+
 def line_prints(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
     """Per document its line hashes, words per line, and fingerprints.
 
-    From every line with a word, the shortest window of lines that holds
-    ``run_words`` words gives one fingerprint. A single line may be such a
-    window, so only the least of one window can be taken: every window counts,
-    and every run of that many words is sure to share a fingerprint with its
-    copies.
+    Every line gives the shortest windows of lines that hold ``run_words`` words
+    and begin or end with it. A single line may be such a window, so only the
+    least of one window can be taken: every window counts. Each line of a run of
+    that many words lies in a window within the run, so wherever the run's
+    copies are, that window's first place holds the line too.
     """
     def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -35,10 +48,9 @@ def line_prints(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
                                   np.uint64).view(np.int64)
                 words = np.array([len(x.split()) for x in lines], np.int64)
                 upto = np.concatenate(([0], words.cumsum()))
-                ends = np.searchsorted(upto, upto[:-1] + run_words)
-                prints = [{"line": int(i), "print": int(hashes[i]) if ends[i] == i + 1 else
-                           xxhash.xxh3_64_intdigest(hashes[i:ends[i]].tobytes()) - 2 ** 63}
-                          for i in np.flatnonzero((words > 0) & (ends < len(upto)))]
+                prints = [{"line": a, "print": int(hashes[a]) if b == a + 1 else
+                           xxhash.xxh3_64_intdigest(hashes[a:b].tobytes()) - 2 ** 63}
+                          for a, b in windows(upto, run_words)]
                 rows.append({"doc_id": doc_id, "lines": hashes, "words": words, "prints": prints})
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
