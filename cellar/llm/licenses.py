@@ -50,21 +50,26 @@ def _shingles(table: DataFrame, id_col: str) -> DataFrame:
     ).alias("shingles"))
 
 
-def _min_hash(band: int) -> Column:
-    """The least hash of a window's two shingles, the band being the hash's seed."""
-    return F.least(F.xxhash64("left", F.lit(band)), F.xxhash64("right", F.lit(band)))
+def _sketches() -> list[Column]:
+    """Per band the least hash of a window's two shingles, the band being the hash's seed.
+
+    Last comes the greatest hash of band 0: a shingle that is not the least there
+    is the greatest.
+    """
+    hashes = [(F.xxhash64("left", F.lit(b)), F.xxhash64("right", F.lit(b))) for b in range(BANDS)]
+    return [*(F.least(*pair) for pair in hashes), F.greatest(*hashes[0])]
 
 
 def find_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Which templates each document holds: 75% or more of a template's 5-word shingles.
 
     Windows of six words (two shingles) overlap by four words, so that every
-    shingle lies in one window. A template sketches its own windows at every
-    offset. With one row per band and ten bands, a window that shares only one
-    of its shingles with a template's window still collides with probability
-    1 - 0.5^10 = 99.9%; a window inside a notice collides surely. Colliding
-    templates are then verified exactly, by their distinct shingles in the
-    document's windows.
+    shingle lies in one window. A template sketches each of its shingles alone.
+    A window collides in every band in which a template's shingle has the least
+    hash; should foreign text beside the notice be less in all of them, the
+    shingle has the greatest hash, which is compared as well. So every window
+    that holds a shingle of a template collides. Colliding templates are then
+    verified exactly, by their distinct shingles in the document's windows.
 
     Templates are a short list: their sketches become literals and a broadcast
     table of a few rows each. Templates of under five words are left out. Null,
@@ -75,11 +80,10 @@ def find_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id")
     spark = docs.sparkSession
     known = [(r[0], r.shingles) for r in _shingles(templates, "license").collect() if r.shingles]
     windows = spark.createDataFrame(
-        [(name, left, right, sorted(set(s))) for name, s in known
-         for left, right in zip(s, s[1:] or s)],
+        [(name, s, s, sorted(set(shingles))) for name, shingles in known for s in shingles],
         "license string, left long, right long, template array<long>")
     sketches = stored(windows.select("license", "template", F.posexplode(
-        F.array(*[_min_hash(b) for b in range(BANDS)])).alias("band", "sketch")).distinct(),
+        F.array(*_sketches())).alias("band", "sketch")).distinct(),
         "license-sketches")
     listed = sketches.select("band", "sketch").distinct().collect()
 
@@ -93,13 +97,12 @@ def find_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id")
                  .alias("w"))
              .select(id_col, "w.*"))
     collides = F.lit(False)
-    for band in range(BANDS):
-        collides = collides | _min_hash(band).isin([r.sketch for r in listed if r.band == band])
+    for band, sketch in enumerate(_sketches()):
+        collides = collides | sketch.isin([r.sketch for r in listed if r.band == band])
     shared = F.array_intersect(F.array("left", "right"), "template")
     return (pairs.where(collides)
             .select(id_col, "word", "left", "right",
-                    F.posexplode(F.array(*[_min_hash(b) for b in range(BANDS)]))
-                    .alias("band", "sketch"))
+                    F.posexplode(F.array(*_sketches())).alias("band", "sketch"))
             .join(F.broadcast(sketches), ["band", "sketch"])
             .where(F.size(shared) > 0)
             .groupBy(id_col, "license")
