@@ -27,6 +27,8 @@ SEGMENT_SHINGLES = 4.5
 MISSED = 1e-9
 #: Shingles of the sets that are compared at once, about; two such blocks meet in a task.
 BLOCK_SHINGLES = 100_000
+#: Sets in a block, about: a task holds a few matrices of all its sets by all its sets.
+BLOCK_SETS = 2_000
 MATRIX_COLUMNS = 4096
 
 _SEEDS = np.random.default_rng(5).integers(1, 2 ** 63, 512, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -271,7 +273,8 @@ def alike_documents(docs: DataFrame) -> DataFrame:
                       F.min(F.coalesce("component", "set_id")).alias("least"),
                       F.max(F.coalesce("component", "set_id")).alias("most"))
                  .where("sets > 2 and least <> most")
-                 .select("hub", F.ceil(F.col("n") / BLOCK_SHINGLES).alias("blocks")))
+                 .select("hub", F.greatest(F.ceil(F.col("n") / BLOCK_SHINGLES),
+                                           F.ceil(F.col("sets") / BLOCK_SETS)).alias("blocks")))
     more = links_within(spokes.join(open_hubs, "hub"), contents)
     groups = connected_components(links.union(more)).withColumnRenamed("node", "set_id")
 
