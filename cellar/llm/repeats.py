@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.llm.tables import documents, stored
+from cellar.llm.tables import ROW_KEY, by_row_key, documents, stored, with_row_keys
 
 LENGTH = 400
 LANDMARK = 32
@@ -207,11 +207,13 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     """Each document's bytes without those in any repeated 400-byte string.
 
     Strings count as repeated wherever else they start, in the same document
-    too; all copies go. Documents are never joined. Null texts are empty, and
-    texts under 400 bytes stay whole. Returns ``doc_id``, ``kept`` (binary), and
-    the removed ``spans``.
+    too; all copies go. Documents are never joined. Every row is a document of
+    its own, also when its ``doc_id`` is null or occurs again. Null texts are
+    empty, and texts under 400 bytes stay whole. Returns ``doc_id``, ``kept``
+    (binary), and the removed ``spans``.
     """
-    ranges = stored(repeated_ranges(docs).groupBy("doc_id").agg(
+    docs = with_row_keys(docs.select("doc_id", "text"))
+    ranges = stored(repeated_ranges(by_row_key(docs)).groupBy(F.col("doc_id").alias(ROW_KEY)).agg(
         F.collect_list("first").alias("first"), F.collect_list("last").alias("last")), "ranges")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,7 +236,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
                     pa.struct([("start", pa.int64()), ("stop", pa.int64())])))],
                 names=["doc_id", "kept", "spans"])
 
-    return (docs.select("doc_id", F.col("text").cast("binary")).join(ranges, "doc_id", "left")
+    return (docs.withColumn("text", F.col("text").cast("binary")).join(ranges, ROW_KEY, "left")
             .select("doc_id", "text", "first", "last")
             .mapInArrow(cut, "doc_id long, kept binary, spans array<struct<start:long,stop:long>>"))
 

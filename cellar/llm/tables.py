@@ -12,6 +12,8 @@ from cellar.session import fresh_path
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SPACE_PATTERN = r"[\x20\x09-\x0D]+"
 
+ROW_KEY = "row_key"
+
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
@@ -26,3 +28,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_path(df.sparkSession, "llm", name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` that tells all rows apart and keeps their order by ``doc_id``.
+
+    The key is ``doc_id`` itself where that is never null and never repeated.
+    Otherwise rows are numbered, those without a ``doc_id`` last, and written,
+    so that every later step reads the same numbers. Tables that have keys
+    already keep them.
+    """
+    if ROW_KEY in docs.columns:
+        return docs
+    unclear = docs.groupBy("doc_id").count().where("doc_id is null or count > 1")
+    if unclear.isEmpty():
+        return docs.withColumn(ROW_KEY, F.col("doc_id"))
+    # Rows with one doc_id are spread by their text, and equal ones at random.
+    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"), F.rand(0))
+    return stored(ordered.withColumn(ROW_KEY, F.monotonically_increasing_id()), "row-keys")
+
+
+def by_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with their row keys in place of ``doc_id``."""
+    return docs.withColumn("doc_id", F.col(ROW_KEY)).drop(ROW_KEY)

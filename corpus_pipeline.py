@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage reads what the one before has written, so a lost executor or a
-restarted job goes on from the last finished stage's files.
+restarted job goes on from the last finished stage's files. Rows carry a key of
+their own until the mix copies them, as ``doc_id`` may be null or occur again.
 """
 
 from __future__ import annotations
@@ -10,35 +11,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.llm import jaccard, line_runs, mixing, packing, quality
-from cellar.llm.tables import documents, stored
+from cellar.llm.tables import ROW_KEY, by_row_key, documents, stored, with_row_keys
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules together find good."""
-    verdicts = quality.judge_documents(docs).where("kept").select("doc_id")
-    return docs.join(stored(verdicts, "good-text"), "doc_id", "left_semi")
+    docs = with_row_keys(docs)
+    verdicts = quality.judge_documents(by_row_key(docs)).where("kept")
+    good = stored(verdicts.select(F.col("doc_id").alias(ROW_KEY)), "good-text")
+    return docs.join(good, ROW_KEY, "left_semi").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without line runs that occur earlier; whole copies, left without words, go."""
-    cut = line_runs.drop_repeated_runs(docs)
+    docs = with_row_keys(docs)
+    cut = line_runs.drop_repeated_runs(
+        docs.withColumnsRenamed({"doc_id": "own_id", ROW_KEY: "doc_id"})
+    ).withColumnsRenamed({"doc_id": ROW_KEY, "own_id": "doc_id"})
     return (cut.where((F.col("removed_lines") == 0) | F.rlike("text", F.lit(r"[^\x20\x09-\x0D]")))
             .withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of every group of near duplicates."""
-    first = jaccard.alike_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(stored(first, "firsts"), "doc_id", "left_semi")
+    docs = with_row_keys(docs)
+    first = jaccard.alike_documents(by_row_key(docs)).where("doc_id = component_id")
+    return docs.join(stored(first.select(F.col("doc_id").alias(ROW_KEY)), "firsts"),
+                     ROW_KEY, "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them, each copy a row."""
-    sizes = stored(mixing.document_words(docs), "words")
-    copies = mixing.mix(sizes, mixing.repeating_weights).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(stored(copies, "copies"), "doc_id")
+    docs = with_row_keys(docs)
+    sizes = stored(mixing.document_words(by_row_key(docs)), "words")
+    copies = mixing.mix(sizes, mixing.repeating_weights).where("copies > 0").select(
+        F.col("doc_id").alias(ROW_KEY), "copies")
+    return (docs.join(stored(copies, "copies"), ROW_KEY)
             .withColumn("copies", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
-            .select(*docs.columns))
+            .select(*[c for c in docs.columns if c != ROW_KEY]))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
