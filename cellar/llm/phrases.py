@@ -32,7 +32,7 @@ FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\x0d",
                        b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9)
 # No word holds a full stop, so it stands for the end of a piece. Its id is 0.
 END = b"."
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 STEP_WORDS = 1_000_000
 
 # Frequent pairs are remembered as bits of a table of fixed size (16 MB).
@@ -186,7 +186,7 @@ class TaskCounts:
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[tuple[bytes, bytes]]:
-    """Folded texts by language, joined or cut at piece ends into some millions of bytes."""
+    """Folded texts by language, joined or cut at piece ends into about a million bytes."""
     waiting: dict[bytes, list[bytes]] = defaultdict(list)
     size: dict[bytes, int] = defaultdict(int)
     for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -205,7 +205,7 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[bytes, bytes]]:
 
 
 def count_phrases(docs: DataFrame, lengths: list[int], pairs: np.ndarray | None = None,
-                  burst: int = 50_000, capacity: int = 1_000_000) -> DataFrame:
+                  burst: int = 20_000, capacity: int = 500_000) -> DataFrame:
     """``lang``, ``phrase`` and ``n`` for all sequences of ``lengths`` (up to 3) words.
 
     Where single words are counted, the empty phrase has the number of all words.
