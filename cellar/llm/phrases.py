@@ -158,7 +158,7 @@ class TaskCounts:
         whole = np.logical_and.reduce([c > 0 for c in columns])
         if self.pairs is not None:
             place = _mixed([self.hashes[ids[:n + 1]], self.hashes[ids[1:n + 2]]])
-            hit = (self.pairs[place >> np.uint64(5)] >> (place & np.uint64(31)).astype(np.uint32)) & 1 > 0
+            hit = self.pairs[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
             whole &= hit[:-1] & hit[1:]
         return reduce(lambda a, b: a << 21 | b, [c[whole] for c in columns])
 
@@ -241,11 +241,15 @@ def frequent_pairs(pairs: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(_mixed([hashes[:, 0], hashes[:, 1]]).astype(np.int64))], names=["place"])
 
-    bits = (pairs.select(F.col("lang").cast("binary"), F.col("phrase").cast("binary"))
-            .mapInArrow(places, "place long").groupBy(F.shiftright("place", 5).alias("at"))
-            .agg(F.expr("bit_or(shiftleft(1L, int(place & 31)))").alias("bits"))).toPandas()
-    table = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
-    table[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
+    # Numbered from 1, as Spark's bitmaps are; each holds 4096 bytes of the table.
+    place = F.col("place") + 1
+    bitmaps = (pairs.select(F.col("lang").cast("binary"), F.col("phrase").cast("binary"))
+               .mapInArrow(places, "place long").groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
+    table = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
+    for r in bitmaps.collect():
+        end = r.bucket * len(r.bits)
+        table[end - len(r.bits):end] = np.frombuffer(r.bits, np.uint8)
     return table
 
 
