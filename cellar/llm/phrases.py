@@ -205,7 +205,7 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[bytes, bytes]]:
 
 
 def count_phrases(docs: DataFrame, lengths: list[int], pairs: np.ndarray | None = None,
-                  burst: int = 20_000, capacity: int = 500_000) -> DataFrame:
+                  burst: int = 20_000, capacity: int = 400_000) -> DataFrame:
     """``lang``, ``phrase`` and ``n`` for all sequences of ``lengths`` (up to 3) words.
 
     Where single words are counted, the empty phrase has the number of all words.
@@ -223,7 +223,9 @@ def count_phrases(docs: DataFrame, lengths: list[int], pairs: np.ndarray | None
 
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANG)).cast("binary"),
                         F.col("text").cast("binary"))
+    # Runs hold each phrase once, so summing them again before the shuffle would gain nothing.
     return (texts.mapInArrow(run, "lang string, phrase string, n long")
+            .repartition("lang", "phrase")
             .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
 
 
