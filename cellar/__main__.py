@@ -24,11 +24,12 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from cellar.plans import (
-    chemistry, corrections, delivered_models, ingest, model_checks, modeling, operations, reports,
-    samples, score_quality, score_review, wineries)
+    chemistry, corrections, delivered_models, ingest, model_checks, model_studies, modeling,
+    operations, reports, samples, score_quality, score_review, wineries)
 
 MODULES = [ingest, samples, chemistry, wineries, corrections, score_quality, score_review,
-           reports, modeling, delivered_models, model_checks, operations]
+           reports, modeling, delivered_models, model_checks, model_studies,
+           operations]
 
 
 def jobs() -> dict:

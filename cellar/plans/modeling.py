@@ -264,10 +264,9 @@ def params_table(spark: SparkSession, model) -> DataFrame:
     return spark.createDataFrame(rows, "param string, value string")
 
 
-def best_params(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hyperparameters of the selected forest, one row per parameter."""
-    _, _, _, model = select_and_refit(training_rows(tables.wine_samples(spark, tables_dir)))
-    return params_table(spark, model)
+def best_params(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Hyperparameters of the forest that train_job selected and saved, one row per parameter."""
+    return params_table(spark, saved_grade_model(spark, tables_dir, model_path))
 
 
 # ---------------------------------------------------------------- jobs
