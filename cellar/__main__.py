@@ -25,11 +25,12 @@ from pyspark.sql import SparkSession
 
 from cellar.plans import (
     chemistry, corrections, delivered_models, ingest, model_checks, model_studies, modeling,
-    operations, reports, samples, score_quality, score_review, wineries)
+    operations, reports, samples, score_confidence, score_quality, score_review,
+    wineries)
 
 MODULES = [ingest, samples, chemistry, wineries, corrections, score_quality, score_review,
            reports, modeling, delivered_models, model_checks, model_studies,
-           operations]
+           score_confidence, operations]
 
 
 def jobs() -> dict:
