@@ -63,6 +63,42 @@ def corrected_samples(samples: DataFrame, corrections: DataFrame) -> DataFrame:
     return apply_winners(base, winning_corrections(corrections))
 
 
+# What a table that corrections are merged into keeps of each sample's winning one.
+WINNER_COLUMNS = ["changed_at", "correction_id", "deleted"]
+
+
+def correctable(samples: DataFrame) -> DataFrame:
+    """The sample table (one row per sample_id), ready for :func:`merge_newer`."""
+    return distinct_samples(samples, SAMPLE_COLUMNS).select(
+        "*", F.lit(None).cast("timestamp").alias("changed_at"),
+        F.lit(None).cast("long").alias("correction_id"), F.lit(False).alias("deleted"))
+
+
+def merge_newer(table: DataFrame, winners: DataFrame) -> DataFrame:
+    """``table`` after those ``winners`` that are newer than what each sample has.
+
+    A deleted sample stays as a marked row, so that an older upsert arriving later
+    doesn't bring it back. Merging the same winners again changes nothing.
+    """
+    w = winners.select("sample_id", F.struct("changed_at", "correction_id").alias("_at"),
+                       F.struct("op", *VALUE_COLUMNS).alias("_new"))
+    newer = F.col("_at").isNotNull() & (F.col("correction_id").isNull() | (
+        F.col("_at") > F.struct("changed_at", "correction_id")))
+    upsert = newer & (F.col("_new.op") == "upsert")
+    changed = {"changed_at": F.when(newer, F.col("_at.changed_at")).otherwise(F.col("changed_at")),
+               "correction_id": F.when(newer, F.col("_at.correction_id")).otherwise(F.col("correction_id")),
+               "deleted": F.when(newer, F.col("_new.op") == "delete").otherwise(F.col("deleted")),
+               **{c: F.when(upsert, F.col(f"_new.{c}")).otherwise(F.col(c)) for c in VALUE_COLUMNS}}
+    return table.join(w, "sample_id", "full_outer").select(
+        *[changed.get(c, F.col(c)).alias(c) for c in table.columns])
+
+
+def surviving_samples(table: DataFrame) -> DataFrame:
+    """The samples of a merged table that aren't deleted, with ``corrected``."""
+    return table.where(~F.col("deleted")).select(
+        *SAMPLE_COLUMNS, F.col("correction_id").isNotNull().alias("corrected"))
+
+
 _MICROS_PER_SECOND = 1_000_000
 _MICROS_PER_HOUR = 3_600_000_000
 

@@ -9,12 +9,16 @@ import os
 import tempfile
 from datetime import datetime, timedelta, timezone
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from cellar.operators.corrections import apply_winners, sample_versions
+from cellar.operators.corrections import (
+    correctable, corrected_samples, merge_newer, sample_versions, surviving_samples,
+    winning_corrections)
 from cellar.schema import CORRECTION_SCHEMA, MEASUREMENTS, SAMPLE_SCHEMA
+from cellar.sources.versioned import VersionedTable
 from cellar.streaming import jobs
-from cellar.streaming.sinks import latest_per_key
 
 T0 = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
@@ -71,21 +75,56 @@ def test_dedup_stream_survives_restart(spark):
     assert ids == [1, 2, 3, 4]
 
 
-def test_late_correction_never_overrides_newer(spark):
+def _corrected(spark, path):
+    return {r["sample_id"]: (r["quality"], r["corrected"])
+            for r in jobs.read_corrected_table(spark, path).collect()}
+
+
+def test_corrections_are_merged_in_place(spark, monkeypatch):
     base = tempfile.mkdtemp(prefix="cellar-corr-stream-")
     new, old = T0 + timedelta(days=10), T0 + timedelta(days=1)
-    _write(spark, [_correction(2, 1, "upsert", new, new, 8.0),
-                   _correction(2, 1, "upsert", new, new, 8.0)], CORRECTION_SCHEMA, f"{base}/in/a")
-    args = (spark, f"{base}/in/*", f"{base}/winners", f"{base}/ckpt")
+    samples = spark.createDataFrame([_sample(i, T0) for i in (1, 2, 2, 5)], SAMPLE_SCHEMA)
+    table = f"{base}/samples"
+    jobs.create_corrected_table(spark, samples, table, buckets=3)
+    _write(spark, [_correction(2, 1, " Upsert", new, new, 8.0),
+                   _correction(2, 1, " Upsert", new, new, 8.0),
+                   _correction(4, 2, "delete", new, new, None),
+                   _correction(5, 9, "delete", new, new, None)], CORRECTION_SCHEMA, f"{base}/in/a")
+    args = (spark, f"{base}/in/*", table, f"{base}/ckpt")
     jobs.start_apply_corrections(*args).awaitTermination()
+    assert _corrected(spark, table) == {1: (8.0, True), 5: (5.0, False)}
+
+    # Late: older than what the samples have, deleted and unknown ones included.
     late = new + timedelta(days=30)
-    _write(spark, [_correction(1, 1, "upsert", old, late, 3.0),
-                   _correction(3, 2, "delete", old, late, None)], CORRECTION_SCHEMA, f"{base}/in/b")
+    _write(spark, [_correction(1, 1, "upsert", old, late, 3.0), _correction(3, 2, "upsert", old, late, 4.0),
+                   _correction(6, 9, "upsert", old, late, 4.0), _correction(7, 5, "upsert", old, late, 6.0),
+                   _correction(8, 7, "upsert", old, late, 7.0)], CORRECTION_SCHEMA, f"{base}/in/b")
+    switch = VersionedTable._switch
+    monkeypatch.setattr(VersionedTable, "_switch", lambda *_: 1 / 0)
+    with pytest.raises(StreamingQueryException):
+        jobs.start_apply_corrections(*args).awaitTermination()
+    # Stopped after writing and before switching: nothing has changed.
+    assert _corrected(spark, table) == {1: (8.0, True), 5: (5.0, False)}
+    monkeypatch.setattr(VersionedTable, "_switch", switch)
+    jobs.start_apply_corrections(*args).awaitTermination()
+    assert _corrected(spark, table) == {1: (8.0, True), 5: (6.0, True), 7: (7.0, True)}
+
+    # A correction that is newer than a delete brings the sample back, with its other columns.
+    _write(spark, [_correction(9, 2, "upsert", late, late, 9.0)], CORRECTION_SCHEMA, f"{base}/in/c")
     jobs.start_apply_corrections(*args).awaitTermination()
-    winners = latest_per_key(spark, f"{base}/winners", ["sample_id"])
-    table = spark.createDataFrame([_sample(1, T0), _sample(2, T0), _sample(5, T0)], SAMPLE_SCHEMA)
-    merged = {r["sample_id"]: (r["quality"], r["corrected"])
-              for r in apply_winners(table, winners).collect()}
-    assert merged == {1: (8.0, True), 5: (5.0, False)}
-    assert os.path.isdir(f"{base}/ckpt")
-    assert winners.where(F.col("sample_id") == 1).first()["correction_id"] == 2
+    back = jobs.read_corrected_table(spark, table).where("sample_id = 2").first()
+    assert (back.quality, back.lot_code) == (9.0, "L1-2024-001")
+
+
+def test_merge_in_two_parts_equals_one(spark):
+    """The second part arrives in any order and repeats some of the first."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    samples = spark.read.parquet(f"{folder}/wine_samples.parquet")
+    feed = spark.read.parquet(f"{folder}/sample_corrections.parquet")
+    part = F.pmod(F.xxhash64("correction_id"), F.lit(3))
+    table = correctable(samples)
+    for some in (feed.where(part < 2), feed.where(part > 0)):
+        table = merge_newer(table, winning_corrections(some))
+    merged = surviving_samples(table)
+    want = corrected_samples(samples, feed).select(*merged.columns)
+    assert merged.exceptAll(want).isEmpty() and want.exceptAll(merged).isEmpty()
