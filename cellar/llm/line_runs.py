@@ -5,19 +5,23 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.llm.tables import documents, stored
+from cellar.llm.tables import (
+    BIT_PLACES, ROW_KEY, bit_table, bits_at, documents, stored, with_row_keys)
 
 RUN_WORDS = 50
 
-LINES = "doc_id long, lines array<long>, words array<long>, prints array<struct<line:int, print:long>>"
+PRINTS = f"{ROW_KEY} long, line int, stop int, print long"
+# An odd number has an inverse modulo 2 ** 64.
+_BASE = 0x9E3779B97F4A7C15
 
 
-def windows(upto: np.ndarray, run_words: int) -> list[tuple[int, int]]:
+def windows(upto: np.ndarray, run_words: int) -> np.ndarray:
     """Shortest windows of ``run_words`` words that begin or end with each line.
 
     ``upto`` has the number of words before each line, and of all lines last. A
@@ -26,102 +30,109 @@ def windows(upto: np.ndarray, run_words: int) -> list[tuple[int, int]]:
     ends = np.searchsorted(upto, upto[:-1] + run_words)
     starts = np.searchsorted(upto, upto[1:] - run_words, side="right") - 1
     begun, ended = np.flatnonzero(ends < len(upto)), np.flatnonzero(starts >= 0)
-    return sorted({*zip(begun.tolist(), ends[begun].tolist()),
-                   *zip(starts[ended].tolist(), (ended + 1).tolist())})
+    both = np.concatenate([begun * len(upto) + ends[begun], starts[ended] * len(upto) + ended + 1])
+    return np.stack(np.divmod(np.unique(both), len(upto)), 1)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.concatenate([np.ones(1, np.uint64), np.full(n, base, np.uint64)]).cumprod(dtype=np.uint64)
+
+
+def window_prints(hashes: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """A hash of the line hashes in each window, from running sums, however long windows are."""
+    n = len(hashes)
+    sums = np.concatenate([np.zeros(1, np.uint64),
+                           (hashes * _powers(_BASE, n)[:n]).cumsum(dtype=np.uint64)])
+    start, stop = found.T
+    return ((sums[stop] - sums[start]) * _powers(pow(_BASE, -1, 2 ** 64), n)[start]).view(np.int64)
 
 
 def line_prints(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
-    """Per document its line hashes, words per line, and fingerprints.
+    """Fingerprints of each row's line windows.
 
     Every line gives the shortest windows of lines that hold ``run_words`` words
     and begin or end with it. A single line may be such a window, so only the
     least of one window can be taken: every window counts. Each line of a run of
-    that many words lies in a window within the run, so wherever the run's
-    copies are, that window's first place holds the line too.
+    that many words lies in a window within the run.
     """
     def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 lines = (text.as_py() or b"").split(b"\n")
-                hashes = np.array([xxhash.xxh3_64_intdigest(x) for x in lines],
-                                  np.uint64).view(np.int64)
-                words = np.array([len(x.split()) for x in lines], np.int64)
-                upto = np.concatenate(([0], words.cumsum()))
-                prints = [{"line": a, "print": int(hashes[a]) if b == a + 1 else
-                           xxhash.xxh3_64_intdigest(hashes[a:b].tobytes()) - 2 ** 63}
-                          for a, b in windows(upto, run_words)]
-                rows.append({"doc_id": doc_id, "lines": hashes, "words": words, "prints": prints})
-            yield pa.RecordBatch.from_pylist(rows, schema=schema)
-
-    schema = pa.schema([
-        ("doc_id", pa.int64()), ("lines", pa.list_(pa.int64())), ("words", pa.list_(pa.int64())),
-        ("prints", pa.list_(pa.struct([("line", pa.int32()), ("print", pa.int64())])))])
-    return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(hash_lines, LINES)
+                upto = np.array([0, *map(len, map(bytes.split, lines))]).cumsum()
+                if upto[-1] < run_words:
+                    continue
+                found = windows(upto, run_words)
+                prints = window_prints(
+                    np.array([*map(xxhash.xxh3_64_intdigest, lines)], np.uint64), found)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(found), key)), pa.array(found[:, 0].astype(np.int32)),
+                     pa.array(found[:, 1].astype(np.int32)), pa.array(prints)],
+                    names=[ROW_KEY, "line", "stop", "print"])
+
+    return docs.select(ROW_KEY, F.col("text").cast("binary")).mapInArrow(hash_lines, PRINTS)
 
 
 def repeated_lines(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
-    """``doc_id`` and ``repeated``: numbers of the lines to remove, from 0.
+    """Per row with lines to remove, their ranges: ``lines`` and ``stops`` (exclusive).
 
-    A fingerprint's first place (least ``doc_id``, then line) stays. Every
-    later place is lined up with it, the match is extended line by line both
-    ways, and matched runs of at least ``run_words`` words are removed. Places
-    that line up alike are extended once.
+    A fingerprint's first place (least ``row_key``, then line) stays, and all its
+    later places go. As the windows within a repeated run cover each of its lines,
+    matches need no extending: a run goes whole, in time linear in its lines.
     """
-    lines = stored(line_prints(docs, run_words), "lines")
-    prints = lines.select("doc_id", F.explode("prints").alias("p")).select("doc_id", "p.*")
+    prints = stored(line_prints(docs, run_words), "line-prints")
     firsts = stored(
-        prints.groupBy("print").agg(F.min(F.struct("doc_id", "line")).alias("first"),
+        prints.groupBy("print").agg(F.min(F.struct(ROW_KEY, "line")).alias("first"),
                                     F.count("*").alias("places"))
-        .where("places > 1").select("print", "first.*")
-        .withColumnsRenamed({"doc_id": "first_id", "line": "first_line"}), "first-places")
-    later = (prints.join(firsts, "print")
-             .where("doc_id <> first_id or line <> first_line")
-             .select("doc_id", "first_id", (F.col("line") - F.col("first_line")).alias("shift"))
-             .distinct())
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, found = [], []
-            for r in batch.to_pylist():
-                own, first = np.array(r["lines"]), np.array(r["first_lines"])
-                start = max(0, r["shift"])
-                stop = min(len(own), len(first) + r["shift"])
-                same = own[start:stop] == first[start - r["shift"]:stop - r["shift"]]
-                edges = np.flatnonzero(np.diff(np.concatenate(([0], same, [0])))) + start
-                words = np.concatenate(([0], np.cumsum(r["words"])))
-                runs = [np.arange(a, b) for a, b in edges.reshape(-1, 2)
-                        if words[b] - words[a] >= run_words]
-                if runs:
-                    ids.append(r["doc_id"])
-                    found.append(np.concatenate(runs))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(found, pa.list_(pa.int32()))],
-                names=["doc_id", "repeated"])
-
-    first_lines = lines.select(F.col("doc_id").alias("first_id"), F.col("lines").alias("first_lines"))
-    matched = (later.join(first_lines, "first_id")
-               .join(lines.select("doc_id", "lines", "words"), "doc_id")
-               .mapInArrow(extend, "doc_id long, repeated array<int>"))
-    return (matched.select("doc_id", F.explode("repeated").alias("line")).distinct()
-            .groupBy("doc_id").agg(F.collect_list("line").alias("repeated")))
+        .where("places > 1").select("print", F.col(f"first.{ROW_KEY}").alias("first_key"),
+                                    F.col("first.line").alias("first_line")), "first-places")
+    later = prints.join(firsts, "print").where(
+        (F.col(ROW_KEY) != F.col("first_key")) | (F.col("line") != F.col("first_line")))
+    return (later.groupBy(ROW_KEY).agg(F.collect_list(F.struct("line", "stop")).alias("ranges"))
+            .select(ROW_KEY, F.col("ranges.line").alias("lines"), F.col("ranges.stop").alias("stops")))
 
 
 def drop_repeated_runs(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
     """``docs`` with their texts cut, and ``removed_lines`` (how many) added.
 
-    All other columns stay as they are. ``doc_id`` tells documents apart. Null
-    texts stay null and texts without words stay; a text of which every line
-    is a later copy becomes empty.
+    All other columns stay as they are. Rows without a ``doc_id`` come last, and
+    rows that share one are told apart. Null texts stay null and texts without words
+    stay; a text of which every line is a later copy becomes empty. Texts that keep
+    all lines stay where they are: a bit table rules nearly all of them out of the
+    join that brings the ranges.
     """
-    repeated = stored(repeated_lines(docs, run_words), "repeated-lines")
-    cut = F.array_join(F.filter(F.split("row.text", "\n"),
-                                lambda line, i: ~F.array_contains("repeated", i)), "\n")
-    columns = [F.when(F.col("repeated").isNull(), F.col("row.text")).otherwise(cut).alias(c)
-               if c == "text" else F.col("row")[c].alias(c)
-               for c in docs.columns if c != "removed_lines"]
-    return (docs.select("doc_id", F.struct("*").alias("row")).join(repeated, "doc_id", "left")
-            .select(*columns, F.coalesce(F.size("repeated"), F.lit(0)).alias("removed_lines")))
+    keyed = with_row_keys(docs)
+    repeated = stored(repeated_lines(keyed, run_words), "repeated-lines")
+    place = F.pmod(F.xxhash64(ROW_KEY), F.lit(BIT_PLACES))
+    bits = docs.sparkSession.sparkContext.broadcast(bit_table(repeated.select(place.alias("place"))))
+
+    @F.pandas_udf("boolean")
+    def may_repeat(places: pd.Series) -> pd.Series:
+        return pd.Series(bits_at(bits.value, places.to_numpy()))
+
+    @F.pandas_udf("text string, removed_lines int")
+    def cut(texts: pd.Series, lines: pd.Series, stops: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, first, stop in zip(texts, lines, stops):
+            if first is None:
+                rows.append((text, 0))
+                continue
+            parts = text.split("\n")
+            edges = np.zeros(len(parts) + 1, int)
+            np.add.at(edges, first, 1)
+            np.add.at(edges, stop, -1)
+            gone = edges.cumsum()[:-1] > 0
+            rows.append(("\n".join(p for p, g in zip(parts, gone) if not g), int(gone.sum())))
+        return pd.DataFrame(rows, columns=["text", "removed_lines"])
+
+    columns = [c for c in docs.columns if c != "removed_lines"]
+    rows = keyed.select(ROW_KEY, F.struct(*columns).alias("row"), may_repeat(place).alias("may_repeat"))
+    touched = (rows.where("may_repeat").join(repeated, ROW_KEY, "left")
+               .select("row", cut("row.text", "lines", "stops").alias("cut"))
+               .select(*[F.col("cut.text") if c == "text" else F.col("row")[c].alias(c) for c in columns],
+                       "cut.removed_lines"))
+    whole = rows.where("not may_repeat").select("row.*", F.lit(0).alias("removed_lines"))
+    return whole.unionByName(touched)
 
 
 def document_line_runs(spark: SparkSession, tables_dir: str) -> DataFrame:

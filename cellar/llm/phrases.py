@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellar.llm.tables import documents, stored
+from cellar.llm.tables import BIT_PLACES, bit_table, bits_at, documents, stored
 
 MIN_COUNT = 10
 TOP = 2000
@@ -35,9 +35,6 @@ END = b"."
 SLICE_BYTES = 1_000_000
 STEP_WORDS = 1_000_000
 
-# Frequent pairs are remembered as bits of a table of fixed size (16 MB).
-FILTER_BITS = 27
-
 Run = tuple[np.ndarray, np.ndarray]
 
 
@@ -95,7 +92,8 @@ class PhraseTrie:
 def _mixed(hashes: list[np.ndarray]) -> np.ndarray:
     """A place in the bit table for each sequence, from the hashes of its words."""
     h = reduce(lambda a, b: (a ^ (a >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + b, hashes)
-    return (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - FILTER_BITS)
+    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (h >> np.uint64(32)) % np.uint64(BIT_PLACES)
 
 
 def _word_hash(lang: bytes, word: bytes) -> int:
@@ -158,7 +156,7 @@ class TaskCounts:
         whole = np.logical_and.reduce([c > 0 for c in columns])
         if self.pairs is not None:
             place = _mixed([self.hashes[ids[:n + 1]], self.hashes[ids[1:n + 2]]])
-            hit = self.pairs[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
+            hit = bits_at(self.pairs, place)
             whole &= hit[:-1] & hit[1:]
         return reduce(lambda a, b: a << 21 | b, [c[whole] for c in columns])
 
@@ -230,11 +228,7 @@ def count_phrases(docs: DataFrame, lengths: list[int], pairs: np.ndarray | None
 
 
 def frequent_pairs(pairs: DataFrame) -> np.ndarray:
-    """A bit table in which the bit of every given pair (``lang``, ``phrase``) is set.
-
-    Others have theirs set by chance, the more often the more pairs there are, so
-    the table rules pairs out and never in. Its size is the same for every input.
-    """
+    """The bit table of all given pairs (``lang``, ``phrase``); it rules out most others."""
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs, phrases = (c.to_pylist() for c in batch.columns)
@@ -243,16 +237,8 @@ def frequent_pairs(pairs: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(_mixed([hashes[:, 0], hashes[:, 1]]).astype(np.int64))], names=["place"])
 
-    # Numbered from 1, as Spark's bitmaps are; each holds 4096 bytes of the table.
-    place = F.col("place") + 1
-    bitmaps = (pairs.select(F.col("lang").cast("binary"), F.col("phrase").cast("binary"))
-               .mapInArrow(places, "place long").groupBy(F.bitmap_bucket_number(place).alias("bucket"))
-               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
-    table = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    for r in bitmaps.collect():
-        end = r.bucket * len(r.bits)
-        table[end - len(r.bits):end] = np.frombuffer(r.bits, np.uint8)
-    return table
+    return bit_table(pairs.select(F.col("lang").cast("binary"), F.col("phrase").cast("binary"))
+                     .mapInArrow(places, "place long"))
 
 
 def scored_phrases(counts: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,3 +52,30 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
 def by_row_key(docs: DataFrame) -> DataFrame:
     """``docs`` with their row keys in place of ``doc_id``."""
     return docs.withColumn("doc_id", F.col(ROW_KEY)).drop(ROW_KEY)
+
+
+# Places of a bit table (16 MB), whatever it is filled with.
+BIT_PLACES = 1 << 27
+
+
+def bit_table(places: DataFrame) -> np.ndarray:
+    """A table of ``BIT_PLACES`` bits, eight to a byte, with those of column ``place`` set.
+
+    It tells what was surely never put in; anything else may share a bit by chance,
+    the more often the more bits are set. Its size is the same for every input.
+    """
+    # Spark's bitmaps number places from 1; each holds 4096 bytes of the table.
+    place = F.col("place") + 1
+    bitmaps = places.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    table = np.zeros(BIT_PLACES // 8, np.uint8)
+    for r in bitmaps.collect():
+        end = r.bucket * len(r.bits)
+        table[end - len(r.bits):end] = np.frombuffer(r.bits, np.uint8)
+    return table
+
+
+def bits_at(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the bits at ``places`` are set."""
+    places = places.astype(np.int64)
+    return table[places >> 3] >> (places & 7).astype(np.uint8) & 1 > 0
