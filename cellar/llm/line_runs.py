@@ -11,8 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.llm.tables import (
-    BIT_PLACES, ROW_KEY, bit_table, bits_at, documents, stored, with_row_keys)
+from cellar.llm.tables import ROW_KEY, documents, may_be_among, stored, with_row_keys
 
 RUN_WORDS = 50
 
@@ -103,13 +102,6 @@ def drop_repeated_runs(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame
     """
     keyed = with_row_keys(docs)
     repeated = stored(repeated_lines(keyed, run_words), "repeated-lines")
-    place = F.pmod(F.xxhash64(ROW_KEY), F.lit(BIT_PLACES))
-    bits = docs.sparkSession.sparkContext.broadcast(bit_table(repeated.select(place.alias("place"))))
-
-    @F.pandas_udf("boolean")
-    def may_repeat(places: pd.Series) -> pd.Series:
-        return pd.Series(bits_at(bits.value, places.to_numpy()))
-
     @F.pandas_udf("text string, removed_lines int")
     def cut(texts: pd.Series, lines: pd.Series, stops: pd.Series) -> pd.DataFrame:
         rows = []
@@ -126,7 +118,7 @@ def drop_repeated_runs(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame
         return pd.DataFrame(rows, columns=["text", "removed_lines"])
 
     columns = [c for c in docs.columns if c != "removed_lines"]
-    rows = keyed.select(ROW_KEY, F.struct(*columns).alias("row"), may_repeat(place).alias("may_repeat"))
+    rows = keyed.select(ROW_KEY, F.struct(*columns).alias("row"), may_be_among(repeated).alias("may_repeat"))
     touched = (rows.where("may_repeat").join(repeated, ROW_KEY, "left")
                .select("row", cut("row.text", "lines", "stops").alias("cut"))
                .select(*[F.col("cut.text") if c == "text" else F.col("row")[c].alias(c) for c in columns],

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,17 +17,18 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
 
-def text_features(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def text_features(docs: DataFrame, id_col: str = "doc_id", keep: Sequence[str] = ()) -> DataFrame:
     """Counts over each whole text that the quality rules look at.
 
     To count words inside 3-word windows that occur twice or more, each window
     becomes one number: its hash in the high bits, its place in the low bits
     that the text's length needs. Sorting these brings equal windows together
-    without leaving the row.
+    without leaving the row. The few that look equal are then compared by their
+    whole hashes. Columns named in ``keep`` stay beside the counts.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     worded = docs.select(
-        F.col(id_col), text.alias("text"),
+        F.col(id_col), *keep, text.alias("text"),
         F.array_remove(F.split(text, SPACE_PATTERN), "").alias("words"),
         F.filter(F.split(text, "\n"), lambda x: F.rlike(x, F.lit(WORD_PATTERN))).alias("lines"))
     counted = worded.withColumn("n", F.size("words"))
@@ -41,10 +43,14 @@ def text_features(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     repeats = F.filter("packed", lambda x, i: same(x, F.get("packed", i + 1))
                        | ((i > 0) & same(x, F.get("packed", F.greatest(i - 1, F.lit(0))))))
     low = lambda x: x - F.call_function("shiftleft", high(x), F.col("bits"))
+    near = lambda x, i: F.coalesce(F.get("likely", i)["h"] == x["h"], F.lit(False))
+    equal = lambda x, i: near(x, i + 1) | ((i > 0) & near(x, F.greatest(i - 1, F.lit(0))))
     return (hashed.withColumn("packed", packed).withColumn("repeats", repeats)
-            .withColumn("starts", F.sort_array(F.transform("repeats", low)))
+            .withColumn("likely", F.sort_array(F.transform("repeats", lambda x: F.struct(
+                F.get("windows", low(x).cast("int")).alias("h"), low(x).alias("i")))))
+            .withColumn("starts", F.sort_array(F.transform(F.filter("likely", equal), lambda x: x["i"])))
             .select(
-                id_col, F.col("n").cast("long").alias("n_words"),
+                id_col, *keep, F.col("n").cast("long").alias("n_words"),
                 F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
                 (F.char_length("text") - F.char_length(F.translate("text", SYMBOLS, "")))
                 .cast("long").alias("n_symbols"),
@@ -145,13 +151,14 @@ def judge(features: DataFrame, threshold: float = 0.5) -> DataFrame:
             .withColumn("good", F.col("quality") >= threshold))
 
 
-def judge_documents(docs: DataFrame) -> DataFrame:
+def judge_documents(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One verdict per document: hard limits first, then the posterior.
 
     A text fails outright with under 50 words or when more than half of its
-    words are repeated. Null and empty texts have no words and so fail.
+    words are repeated. Null and empty texts have no words and so fail. Columns named
+    in ``keep`` come along, so that a caller can act on the verdicts without a join.
     """
-    judged = judge(stored(text_features(docs), "text-features"))
+    judged = judge(stored(text_features(docs, keep=keep), "text-features"))
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & F.col("good"))

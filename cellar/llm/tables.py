@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.session import fresh_path
@@ -79,3 +80,17 @@ def bits_at(table: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Whether the bits at ``places`` are set."""
     places = places.astype(np.int64)
     return table[places >> 3] >> (places & 7).astype(np.uint8) & 1 > 0
+
+
+def may_be_among(keys: DataFrame) -> Column:
+    """False for nearly all rows whose ``row_key`` is not in ``keys``, true for all others.
+
+    With it, only rows that a join can concern need to be shuffled for the join.
+    """
+    place = F.pmod(F.xxhash64(ROW_KEY), F.lit(BIT_PLACES))
+    bits = keys.sparkSession.sparkContext.broadcast(bit_table(keys.select(place.alias("place"))))
+
+    @F.pandas_udf("boolean")
+    def look_up(places: pd.Series) -> pd.Series:
+        return pd.Series(bits_at(bits.value, places.to_numpy()))
+    return look_up(place)

@@ -221,3 +221,21 @@ def test_edited_copies_are_joined_over_several_blocks(spark, monkeypatch):
 def test_joined_up_follows_chains_of_links():
     sets = [np.arange(a, a + 100, dtype=np.uint64) for a in (0, 500, 10, 20, 510, 900)]
     assert jaccard.joined_up(sets).tolist() == [0, 1, 0, 0, 1, 5]
+
+
+def test_long_texts_of_distinct_words_repeat_nothing(spark):
+    """So long that the hashes packed with places are short enough to collide."""
+    long = spark.range(1).select(F.col("id").alias("doc_id"), F.array_join(F.transform(
+        F.sequence(F.lit(1), F.lit(3_000_000)), lambda i: F.hex(i)), " ").alias("text"))
+    assert quality.text_features(long).first().n_repeat_words == 0
+
+
+def test_unequal_appeal_shows_in_the_mix(spark):
+    """Of 4000 equal documents in a source, those with three times the appeal come more often."""
+    rows = spark.range(4000).select(
+        F.col("id").alias("doc_id"), F.lit("a").alias("source"), F.lit(10).alias("size"),
+        F.when(F.col("id") % 2 == 0, 3.0).otherwise(1.0).alias("appeal"))
+    taken = mixing.mix(rows, mixing.repeating_weights, share=0.25)
+    found = {r.even: r.n for r in taken.where("copies > 0").groupBy(
+        (F.col("doc_id") % 2 == 0).alias("even")).agg(F.count("*").alias("n")).collect()}
+    assert sum(found.values()) == 1000 and abs(found[True] - 750) < 60
