@@ -24,13 +24,13 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from cellar.plans import (
-    chemistry, corrections, delivered_models, ingest, model_checks, model_studies, modeling,
+    chemistry, corrections, delivered_models, drift, ingest, model_checks, model_studies, modeling,
     operations, reports, samples, score_confidence, score_quality, score_review,
     wineries)
 
 MODULES = [ingest, samples, chemistry, wineries, corrections, score_quality, score_review,
            reports, modeling, delivered_models, model_checks, model_studies,
-           score_confidence, operations]
+           score_confidence, drift, operations]
 
 
 def jobs() -> dict:

@@ -10,6 +10,7 @@ input is parsed and deduplicated once rather than once per fit.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -58,37 +59,52 @@ class FoldScore:
     f1: float | None
 
 
-def cross_validate(folded: DataFrame, grid: list[tuple[int, int]] | None = None,
-                   parallelism: int = 4, features: list[str] | None = None) -> list[FoldScore]:
-    """Weighted F1 of every grid point on every fold of ``folded`` (column ``fold``)."""
-    points = grid or default_grid()
+def fold_splits(folded: DataFrame) -> Iterator[tuple[int, DataFrame, DataFrame, int]]:
+    """For each fold of ``folded`` (column ``fold``): the fold, training rows, test rows, their number.
+
+    Training rows are laid out once and kept while the caller works on the fold.
+    """
     data = folded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sizes = {r["fold"]: r["n"] for r in
                  data.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
-        scores = []
         for fold in sorted(sizes):
-            test = data.where(F.col("fold") == fold)
-            # Laid out once and shared by all grid points of the fold.
             train = canonical_input(data.where(F.col("fold") != fold),
                                     rows=sum(sizes.values()) - sizes[fold])
             train = train.persist(StorageLevel.MEMORY_AND_DISK)
-
-            def run(point, fold=fold, train=train, test=test):
-                model = fit_grade_model(train, *point, features, reproducible=False)
-                m = evaluate(score(model, test, ["label"]))
-                return FoldScore(*point, fold, sizes[fold], m["weighted_f1"])
-
             try:
-                with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-                    scores += pool.map(run, points)
+                yield fold, train, data.where(F.col("fold") == fold), sizes[fold]
             finally:
                 train.unpersist()
-        return scores
     finally:
         data.unpersist()
 
 
+def cross_validate(folded: DataFrame, grid: list[tuple[int, int]] | None = None,
+                   parallelism: int = 4, features: list[str] | None = None) -> list[FoldScore]:
+    """Weighted F1 of every grid point on every fold of ``folded`` (column ``fold``)."""
+    settings = [dict(num_trees=t, max_depth=d, features=features) for t, d in grid or default_grid()]
+    return [FoldScore(s["num_trees"], s["max_depth"], fold, rows, f1)
+            for s, fold, rows, f1 in score_settings(folded, settings, parallelism)]
+
+
+def score_settings(folded: DataFrame, settings: list[dict], parallelism: int = 4
+                   ) -> list[tuple[dict, int, int, float | None]]:
+    """(setting, fold, test rows, weighted F1) of every setting on every fold.
+
+    A setting holds arguments of :func:`cellar.ml.forest.fit_grade_model`.
+    """
+    scores = []
+    for fold, train, test, rows in fold_splits(folded):
+        def run(setting, fold=fold, train=train, test=test, rows=rows):
+            model = fit_grade_model(train, reproducible=False, **setting)
+            return setting, fold, rows, evaluate(score(model, test, ["label"]))["weighted_f1"]
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            scores += pool.map(run, settings)
+    return scores
+
+
 def best_point(scores: list[FoldScore]) -> tuple[int, int, float]:
     """Grid point with the highest mean F1, ties to fewer trees, then lower depth."""
     sums: dict[tuple[int, int], list[float]] = {}

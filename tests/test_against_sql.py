@@ -11,7 +11,7 @@ import os
 import pytest
 
 from cellar.plans import (
-    chemistry, corrections, ingest, modeling, operations, reports, samples, score_quality,
+    chemistry, corrections, drift, ingest, modeling, operations, reports, samples, score_quality,
     score_review, wineries)
 from conftest import assert_same_rows, duck_views
 
@@ -22,6 +22,7 @@ CASES = [
     (ingest.validate_samples, ingest.VALIDATE_SAMPLES_SQL),
     (reports.metrics_text_sink, reports.METRICS_TEXT_SINK_SQL),
     (reports.evaluation_report, reports.EVALUATION_REPORT_SQL),
+    (drift.distribution_drift_test, drift.DISTRIBUTION_DRIFT_TEST_SQL),
     (samples.derive_label, samples.DERIVE_LABEL_SQL),
     (samples.row_count, samples.ROW_COUNT_SQL),
     (samples.class_distribution, samples.CLASS_DISTRIBUTION_SQL),
