@@ -157,12 +157,10 @@ def approx_feature_quantiles(spark: SparkSession, tables_dir: str,
              "qv": lambda c: F.percentile_approx(valid_value(c), qs, accuracy)}
     wide = wide_agg(s, ["color_group"], MEASUREMENTS, stats)
     long = unpivot_features(wide, ["color_group"], MEASUREMENTS, ["n", "qv"])
-    qarr = F.array(*[F.lit(q) for q in qs])
-    return (long.select("color_group", "feature", "n",
-                        F.explode(F.arrays_zip(qarr.alias("q"), F.col("qv").alias("value")))
-                        .alias("z"))
-            .select("color_group", "feature", F.col("z.q").alias("q"), "n",
-                    F.col("z.value").alias("value")))
+    # A group without a valid value has no list of percentiles, and keeps its rows.
+    places = F.posexplode(F.array(*[F.lit(q) for q in qs])).alias("place", "q")
+    return long.select("color_group", "feature", "n", "qv", places).select(
+        "color_group", "feature", "q", "n", F.get("qv", F.col("place")).alias("value"))
 
 
 # The same results as SQL for DuckDB (tables registered as views), used by the tests as an oracle.

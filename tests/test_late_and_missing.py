@@ -65,3 +65,14 @@ def test_cross_validation_scores_the_table_it_is_given(spark, tmp_path):
         spark, str(tmp_path), grid=[(2, 2)], samples=table))
         for table in (some, some.where(F.col("sample_id") < 60))]
     assert sizes == [120, 60]
+
+
+def test_quantiles_of_a_colour_without_valid_values(spark, tmp_path):
+    """White samples lack every measurement but keep their rows."""
+    rows = [{"sample_id": i, "pH": ph} for i, ph in enumerate([1.0, 3.0])]
+    rows.append({"sample_id": 3, "color": "white", **{m: float("nan") for m in MEASUREMENTS}})
+    _samples(spark, rows).write.parquet(f"{tmp_path}/wine_samples.parquet")
+    found = chemistry.approx_feature_quantiles(spark, str(tmp_path)).where("feature = 'pH'").collect()
+    assert sorted((r.color_group, r.q, r.n, r.value) for r in found if r.color_group == "white") == [
+        ("white", q, 0, None) for q in chemistry.QUANTILES]
+    assert [r.value for r in sorted(found, key=lambda r: r.q) if r.color_group == "red"][::4] == [1.0, 3.0]
