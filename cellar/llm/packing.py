@@ -26,12 +26,14 @@ from pyspark.sql import functions as F
 from cellar.llm.tables import documents, stored
 
 END_ID = 2
+#: Pieces of one length are ranked in this many buckets, and one more per million pieces.
 RANK_BUCKETS = 256
 _WS = "\x09-\x0D\x20\x85\xA0  -     　"
 # Byte-level vocabularies never join a character to the white space after it,
 # so a text may be encoded in such parts, each remembered for its next use.
 _PART = re.compile(f"[{_WS}]*[^{_WS}]+|[{_WS}]+")
-_REMEMBERED = 1_000_000
+# Bytes that one task's remembered parts may take.
+REMEMBERED_BYTES = 300_000_000
 
 
 class PartEncoder:
@@ -41,8 +43,33 @@ class PartEncoder:
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
+        # A byte-level vocabulary writes every byte as one character.
+        lengths = {i: len(piece) for piece, i in self._tokenizer.get_vocab(False).items()}
+        lengths |= {i: len(token.content.encode())
+                    for i, token in self._tokenizer.get_added_tokens_decoder().items()}
+        self._lengths = np.zeros(max(lengths) + 1, np.int64)
+        self._lengths[list(lengths)] = list(lengths.values())
         self._known: dict[str, bytes] = {}
+        self._room = REMEMBERED_BYTES
+
+    def _ids(self, text: str) -> np.ndarray:
+        found, = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.asarray(found.ids, "<u4")
+
+    def _encode_parts(self, parts: list[str]) -> dict[str, bytes]:
+        """Ids of each part, with those that may follow one another encoded in one go."""
+        chained = [p for p in parts if p[0] in " \t\n\r" and not p.isspace()]
+        found = {p: self._ids(p).tobytes() for p in set(parts).difference(chained)}
+        for start in range(0, len(chained), 10_000):
+            some = chained[start:start + 10_000]
+            ids = self._ids("".join(some))
+            ends = np.cumsum([len(p.encode()) for p in some])
+            stops = 4 * (np.searchsorted(np.cumsum(self._lengths[ids]), ends) + 1)
+            raw, begin = ids.tobytes(), 0
+            for part, stop in zip(some, stops.tolist()):
+                found[part] = raw[begin:stop]
+                begin = stop
+        return found
 
     def encode(self, text: str) -> bytes:
         parts = _PART.findall(text)
@@ -50,14 +77,15 @@ class PartEncoder:
         new = list(set(parts).difference(known))
         if not new:
             return b"".join(map(known.__getitem__, parts))
+        found = self._encode_parts(new)
+        # A character takes up to 4 bytes as text and 16 as ids.
+        size = 200 * len(new) + 20 * sum(map(len, new))
+        if size <= self._room:
+            self._room -= size
+            known.update(found)
+            return b"".join(map(known.__getitem__, parts))
         # Once the memory is full, what it holds stays: common parts come early.
-        used = known if len(known) < _REMEMBERED else {p: known[p] for p in parts if p in known}
-        for start in range(0, len(new), 10_000):
-            some = new[start:start + 10_000]
-            for part, e in zip(some, self._tokenizer.encode_batch_fast(
-                    some, add_special_tokens=False)):
-                used[part] = np.asarray(e.ids, "<u4").tobytes()
-        return b"".join(map(used.__getitem__, parts))
+        return b"".join([found[p] if p in found else known[p] for p in parts])
 
 
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long")
@@ -144,15 +172,18 @@ def pack(pieces: DataFrame, order: list[str], capacity: int = 1024) -> DataFrame
     ranked by many tasks. An empty table gives an empty result.
     """
     spark = pieces.sparkSession
-    bucketed = pieces.withColumn("bucket", F.pmod(F.xxhash64(*order), F.lit(RANK_BUCKETS)))
-    # At most capacity * RANK_BUCKETS counts.
+    counts = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
+    buckets = spark.createDataFrame(
+        [(length, RANK_BUCKETS + n // 1_000_000) for length, n in counts.items()],
+        "length long, buckets long")
+    bucketed = pieces.join(F.broadcast(buckets), "length").withColumn(
+        "bucket", F.pmod(F.xxhash64(*order), "buckets"))
+    # At most capacity * RANK_BUCKETS counts, and one per million pieces.
     sizes = bucketed.groupBy("length", "bucket").count()
     before = Window.partitionBy("length").orderBy("bucket").rowsBetween(
         Window.unboundedPreceding, -1)
     firsts = sizes.select(
         "length", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first_rank"))
-    counts = {r.length: r.n for r in
-              sizes.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     placed, _ = best_fit_rounds(counts, capacity)
     tables = spark.sparkContext.broadcast(
         {length: np.asarray(runs, np.int64).reshape(-1, 3) for length, runs in placed.items()})
