@@ -20,7 +20,6 @@ from cellar.llm.tables import documents, stored
 #: common words than that, so their table may go to every task.
 COMMON_WORDS = 500_000
 FLUSH_WORDS = 300_000
-LONGEST_PIECE = 16
 
 
 def vocabulary_scores(rank_file: str) -> dict[bytes, float]:
@@ -31,8 +30,7 @@ def vocabulary_scores(rank_file: str) -> dict[bytes, float]:
     """
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
-    weights = {p: 1 / (r + 10) for p, r in ranks.items()
-               if p == p.lower() and len(p) <= LONGEST_PIECE}
+    weights = {p: 1 / (r + 10) for p, r in ranks.items() if p == p.lower()}
     total = sum(weights.values())
     return {p: math.log(w / total) for p, w in weights.items()}
 
@@ -44,22 +42,25 @@ def _log_add(values: list[float]) -> float:
     return top + math.log(sum([math.exp(v - top) for v in values]))
 
 
-def forward(word: bytes, scores: dict[bytes, float]) -> list[float]:
-    """Log probability of all segmentations of every prefix, by forward recursion."""
+def forward(word: bytes, scores: dict[bytes, float], longest: int) -> list[float]:
+    """Log probability of all segmentations of every prefix, by forward recursion.
+
+    ``longest`` is the length of the longest piece that has a score.
+    """
     alpha = [0.0]
     for end in range(1, len(word) + 1):
         alpha.append(_log_add([
             alpha[start] + scores[word[start:end]]
-            for start in range(max(0, end - LONGEST_PIECE), end) if word[start:end] in scores]))
+            for start in range(max(0, end - longest), end) if word[start:end] in scores]))
     return alpha
 
 
-def best_pieces(word: bytes, scores: dict[bytes, float]) -> Iterator[bytes]:
+def best_pieces(word: bytes, scores: dict[bytes, float], longest: int) -> Iterator[bytes]:
     """The pieces of a word's most probable segmentation, last first."""
     best, back = [0.0], [0]
     for end in range(1, len(word) + 1):
         top, at = -math.inf, 0
-        for start in range(max(0, end - LONGEST_PIECE), end):
+        for start in range(max(0, end - longest), end):
             score = scores.get(word[start:end])
             if score is not None and best[start] + score > top:
                 top, at = best[start] + score, start
@@ -104,12 +105,13 @@ def learn_pieces(words: DataFrame, scores: dict[bytes, float]) -> dict[bytes, fl
     met keep a small part of their earlier probability.
     """
     sent = words.sparkSession.sparkContext.broadcast(scores)
+    longest = max(map(len, scores))
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[bytes, float] = {}
         for batch in batches:
             for word, n in zip(*(c.to_pylist() for c in batch.columns)):
-                for piece in best_pieces(b" " + word, sent.value):
+                for piece in best_pieces(b" " + word, sent.value, longest):
                     totals[piece] = totals.get(piece, 0.0) + n
         yield pa.RecordBatch.from_arrays(
             [pa.array(totals.keys(), pa.binary()), pa.array(totals.values(), pa.float64())],
@@ -137,10 +139,11 @@ def score_texts(docs: DataFrame, held_out: str, rank_file: str) -> DataFrame:
     are few by definition and looked up in the tasks that read the texts; only
     the others are joined with the vocabulary, so no hot word is shuffled.
 
-    Null and empty texts are the end alone. Each row of ``docs`` gives one row.
+    Null and empty texts are the end alone. A text for which ``held_out`` is null, as
+    for a null ``doc_id``, is learned from. Each row of ``docs`` gives one row.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text", F.expr(held_out).alias("held_out"))
+    docs = docs.select("doc_id", "text", F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"))
     words = stored(count_words(docs, "held_out"), "word-counts")
     sums = words.where("n > 0").agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v"),
@@ -153,11 +156,12 @@ def score_texts(docs: DataFrame, held_out: str, rank_file: str) -> DataFrame:
     total = tokens + 1
     shared = (discount * sums.v + 0.5) / total
     sent = spark.sparkContext.broadcast(pieces)
+    longest = max(map(len, pieces))
 
     def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = batch.column(1).to_numpy()
-            lattice = np.array([forward(b" " + w, sent.value)[-1]
+            lattice = np.array([forward(b" " + w, sent.value, longest)[-1]
                                 for w in batch.column(0).to_pylist()], np.float64)
             whole = np.maximum(n - discount, 0) / total
             with np.errstate(divide="ignore"):

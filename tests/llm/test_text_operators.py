@@ -112,6 +112,21 @@ def test_packing_is_an_exact_round_trip(docs, texts):
             assert r.ids_crc32 == zlib.crc32(b"".join(i.to_bytes(4, "little") for i in part))
 
 
+@pytest.mark.parametrize("room", [0, 5_000, 10**9])
+def test_parts_are_encoded_like_whole_texts(monkeypatch, room):
+    from tokenizers import Tokenizer
+    monkeypatch.setattr(packing, "REMEMBERED_BYTES", room)
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    whole, parts = Tokenizer.from_file(file), packing.PartEncoder(file)
+    rng = random.Random(3)
+    bits = ["a", "b's", "12", "!", "\u00e9", "\U0001f600", "<|endoftext|>", "<|endof", "text|>", "\x01",
+            "\x1c", "\x85", "\u00a0", "\u3000", "\u200b", "\n", "\r", "\t", " ", " ", " ", "  ", "word"]
+    for text in ["", "a<|endoftext|>b", *("".join(rng.choices(bits, k=rng.randrange(40)))
+                                           for _ in range(3000))]:
+        ids = whole.encode(text, add_special_tokens=False).ids
+        assert parts.encode(text) == b"".join(i.to_bytes(4, "little") for i in ids), text
+
+
 def test_quality_counts_equal_brute_force(docs, texts):
     found = _by_id(quality.text_features(docs))
     for doc_id, text in enumerate(texts):
@@ -175,7 +190,7 @@ def test_lattice_sums_over_all_segmentations():
                    for p in scores if word.startswith(p))
 
     import math
-    assert abs(lattice.forward(b"abba", scores)[-1] - math.log(total(b"abba"))) < 1e-12
+    assert abs(lattice.forward(b"abba", scores, max(map(len, scores)))[-1] - math.log(total(b"abba"))) < 1e-12
 
 
 def test_scores_count_tokens_and_give_null_texts_the_end(docs, texts):
@@ -186,6 +201,15 @@ def test_scores_count_tokens_and_give_null_texts_the_end(docs, texts):
     assert found[12].score == found[13].score == found[14].score < 0
 
 
+def test_rows_without_id_are_learned_from(spark):
+    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = spark.createDataFrame([(None, "one two"), (1, "two"), (2, "three")], "doc_id long, text string")
+    found = _by_id(lattice.score_texts(docs, "doc_id = 2", rank_file))
+    assert {r.train_tokens for r in found.values()} == {5}
+    assert [found[i].held_out for i in (None, 1, 2)] == [False, False, True]
+    assert [found[i].n_known for i in (None, 1, 2)] == [3, 2, 1]
+
+
 def test_licenses_are_found_where_they_are(spark, docs, texts):
     found = licenses.find_licenses(docs, licenses.license_notices(spark)).collect()
     assert [(r.doc_id, r.license, r.containment) for r in found] == [(len(texts) - 1, "MIT", 1.0)]
