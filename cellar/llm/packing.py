@@ -17,6 +17,7 @@ import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ _WS = "\x09-\x0D\x20\x85\xA0  -     　"
 # Byte-level vocabularies never join a character to the white space after it,
 # so a text may be encoded in such parts, each remembered for its next use.
 _PART = re.compile(f"[{_WS}]*[^{_WS}]+|[{_WS}]+")
-# Bytes that one task's remembered parts may take.
+# Bytes that one worker's remembered parts may take.
 REMEMBERED_BYTES = 300_000_000
 
 
@@ -88,6 +89,12 @@ class PartEncoder:
         return b"".join([found[p] if p in found else known[p] for p in parts])
 
 
+@cache
+def part_encoder(tokenizer_file: str) -> PartEncoder:
+    """A Python worker's encoder, which keeps its parts from one task to the next."""
+    return PartEncoder(tokenizer_file)
+
+
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
@@ -100,7 +107,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024) ->
     end = np.asarray([END_ID], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PartEncoder(tokenizer_file)
+        encoder = part_encoder(tokenizer_file)
         schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
                             ("length", pa.int64()), ("ids_crc32", pa.int64())])
         for batch in batches:
