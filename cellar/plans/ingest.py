@@ -27,23 +27,21 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, output_path: str,
     """Parse a line table and add files not seen before to the parsed and quarantine tables.
 
     Files already present in the parsed table are skipped, so rerunning on
-    the same files adds no rows. The new files form one batch whose id is an
-    order-independent fingerprint of their names (count and sum of name
-    hashes, computed by Spark). Quarantined lines (field count other than 12
-    or any unparsable field) are written first, then the parsed rows, each to
-    ``batch=<id>`` replacing that folder: a rerun after a failure between or
-    during the writes rewrites the same batch instead of adding rows twice.
+    the same files adds no rows. New files form one batch, numbered after those
+    the parsed table holds. Quarantined lines (field count other than 12 or any
+    unparsable field) are written first, then the parsed rows, each to
+    ``batch=<number>`` replacing that folder: a run after a failure between or
+    during the writes has the same number, also when more files have arrived
+    since, and so replaces what the failed one left.
     """
     parsed = parse_lines(lines)
-    if path_exists(spark, output_path):
-        done = spark.read.parquet(output_path).select("file_name").distinct()
-        parsed = parsed.join(done, "file_name", "left_anti")
+    batch, started = 0, path_exists(spark, output_path)
+    if started:
+        table = spark.read.parquet(output_path)
+        batch = (table.agg(F.max("batch")).first()[0] or 0) + 1
+        parsed = parsed.join(table.select("file_name").distinct(), "file_name", "left_anti")
     parsed = parsed.select(*INGEST_COLUMNS)
-    names = parsed.select("file_name").distinct()
-    stamp = names.agg(F.count(F.lit(1)).alias("n"),
-                      F.sum(F.xxhash64("file_name").cast("decimal(38,0)")).alias("h")).first()
-    if stamp["n"]:
-        batch = f"{stamp['n']}x{stamp['h']}"
+    if not started or not parsed.isEmpty():
         parsed.where(~is_clean(parsed)).write.mode("overwrite").parquet(
             f"{quarantine_path.rstrip('/')}/batch={batch}")
         parsed.write.mode("overwrite").parquet(f"{output_path.rstrip('/')}/batch={batch}")

@@ -116,15 +116,23 @@ def model_monitoring_job(spark: SparkSession, tables_dir: str,
     """Write the daily monitoring table, partitioned by day, and return it.
 
     Partitions are overwritten dynamically, so rerunning a day replaces that
-    day's rows and leaves other days alone.
+    day's rows and leaves days that the log no longer has alone. A day whose
+    scorings have no graded sample any more is written as one row with
+    ``n_scored`` 0, which replaces its earlier rows and is not returned.
     """
     path = output_path or dataset_path(spark, tables_dir, "model_monitoring")
-    # One file per day: the aggregated rows are few, so this exchange is cheap.
-    daily = daily_model_metrics(spark, tables_dir).repartition("day")
-    (daily.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
-    back = spark.read.parquet(path)
+    daily = daily_model_metrics(spark, tables_dir).persist()
+    logged = tables.score_log(spark, tables_dir).select(utc_day("scored_at").alias("day")).distinct()
+    empty = logged.join(daily.select("day"), "day", "left_anti").where("day is not null").withColumn(
+        "n_scored", F.lit(0).cast("long"))
+    try:
+        # One file per day: the aggregated rows are few, so this exchange is cheap.
+        (daily.unionByName(empty, allowMissingColumns=True).repartition("day")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(path))
+    finally:
+        daily.unpersist()
+    back = spark.read.parquet(path).where("n_scored > 0")
     return back.select("model_version", "day", "n_scored", "n_correct", "accuracy", "weighted_f1")
 
 

@@ -6,7 +6,9 @@ import os
 import re
 import tempfile
 
+import pytest
 from hypothesis import given, settings, strategies as st
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cellar.plans.ingest import ingest_lines, validate_samples, validation_reasons
@@ -70,6 +72,27 @@ def test_ingest_rerun_adds_nothing(spark):
     assert spark.read.parquet(quarantine).count() == 1
 
 
+def test_stopped_ingest_quarantines_lines_once(spark, monkeypatch, tmp_path):
+    out, quarantine = str(tmp_path / "out"), str(tmp_path / "q")
+    rows = [("f", 1, "h"), ("f", 2, "1;2")]
+    ingest_lines(spark, _lines(spark, [("e", 1, "h"), ("e", 2, GOOD)]), out, quarantine)
+    write, calls = DataFrameWriter.parquet, []
+
+    def stop_at_second(self, path, *args, **kwargs):
+        calls.append(path)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return write(self, path, *args, **kwargs)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(DataFrameWriter, "parquet", stop_at_second)
+        with pytest.raises(RuntimeError):
+            ingest_lines(spark, _lines(spark, rows), out, quarantine)
+    more = rows + [("g", 1, "h"), ("g", 2, "3;4")]
+    assert ingest_lines(spark, _lines(spark, more), out, quarantine).count() == 3
+    assert sorted(r.file_name for r in spark.read.parquet(quarantine).collect()) == ["f", "g"]
+
+
 def test_read_delivered_files_numbers_lines(spark):
     folder = tempfile.mkdtemp(prefix="cellar-files-")
     with open(os.path.join(folder, "x.csv"), "w", newline="") as fh:
