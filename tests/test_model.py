@@ -9,9 +9,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from cellar.ml import tuning
 from cellar.ml.forest import fit_grade_model, forest_stage
 from cellar.ml.scoring import evaluate, score, score_any
-from cellar.ml.tuning import FoldScore, best_point, random_folds
+from cellar.ml.tuning import FoldScore, best_point, cross_validate, fold_splits, random_folds
 from cellar.operators.dedup import trainable_samples
 from cellar.plans import modeling
 from cellar.sources import tables
@@ -102,6 +103,23 @@ def test_best_point_ties():
     assert best_point(scores)[:2] == (50, 5)
 
 
+def test_depths_share_a_fit_and_score_as_fitted_alone(small, monkeypatch):
+    folded = random_folds(small[1], 2, 42)
+    grid = [(6, 2), (6, 5), (6, 9), (3, 4)]
+    alone = {(fold, t, d): evaluate(score(fit_grade_model(train, t, d, reproducible=False), test,
+                                          ["label"]))["weighted_f1"]
+             for fold, train, test, _ in fold_splits(folded) for t, d in grid}
+    fits = []
+
+    def counted(train, **setting):
+        fits.append((setting["num_trees"], setting["max_depth"]))
+        return fit_grade_model(train, **setting)
+    monkeypatch.setattr(tuning, "fit_grade_model", counted)
+    found = {(s.fold, s.num_trees, s.max_depth): s.f1 for s in cross_validate(folded, grid)}
+    assert found == pytest.approx(alone, abs=1e-12)
+    assert sorted(fits) == [(3, 4), (3, 4), (6, 9), (6, 9)]
+
+
 def _gini(counts):
     n = sum(counts)
     return 0.0 if n == 0 else 1.0 - sum((c / n) ** 2 for c in counts)
