@@ -5,7 +5,7 @@ Defaults are the project's settings: 100 trees of depth 8, Gini impurity,
 bootstrap at rate 1.0, at least one row per leaf, no minimum gain, seed 42,
 no class weights. The class count is the largest label plus one.
 
-MLlib's bootstrap and split sampling draw per partition, so the same seed
+The bootstrap and the bins' limits are drawn per partition, so the same seed
 on a differently partitioned or ordered input gives a different forest.
 :func:`canonical_input` fixes both: rows are hash-partitioned on their key
 into a partition count derived only from the row count, and sorted within
@@ -21,7 +21,8 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame
 
-from cellar.ml.features import FEATURES, assembler, standardiser
+from cellar.ml.features import FEATURES, assembler, fit_standardiser, standardiser
+from cellar.ml.growing import grow_forest
 
 FOREST_DEFAULTS = dict(
     numTrees=100, maxDepth=8, maxBins=32, impurity="gini", featureSubsetStrategy="auto",
@@ -45,13 +46,6 @@ def forest(num_trees: int = 100, max_depth: int = 8, label: str = "label",
     return RandomForestClassifier(featuresCol=FEATURES, labelCol=label, **params)
 
 
-def grade_pipeline(num_trees: int = 100, max_depth: int = 8,
-                   features: list[str] | None = None, **overrides) -> Pipeline:
-    """Assembler, standardiser and forest, fitted in that order."""
-    return Pipeline(stages=[assembler(features), standardiser(),
-                            forest(num_trees, max_depth, **overrides)])
-
-
 def logistic_pipeline(features: list[str] | None = None, max_iter: int = 500,
                       tol: float = 1e-6) -> Pipeline:
     """Multinomial logistic regression without regularisation, on standardised features.
@@ -80,20 +74,22 @@ def canonical_input(df: DataFrame, key: str = "sample_id", rows: int | None = No
 
 def fit_grade_model(train: DataFrame, num_trees: int = 100, max_depth: int = 8,
                     features: list[str] | None = None, reproducible: bool = True,
-                    **overrides) -> PipelineModel:
-    """Fit the grade pipeline; with ``reproducible`` on the canonical layout.
+                    class_weights: dict[int, float] | None = None, **overrides) -> PipelineModel:
+    """Fit assembler, standardiser and forest in that order; with ``reproducible`` on the canonical layout.
 
-    The stages and the forest's split search pass over the rows several
-    times, so the laid-out rows are kept until the fit ends.
+    The standardiser and the forest pass over the rows several times, so the
+    laid-out rows are kept until the fit ends. ``class_weights`` says how much a
+    row of each grade counts, by default 1.
     """
-    pipeline = grade_pipeline(num_trees, max_depth, features, **overrides)
-    if not reproducible:
-        return pipeline.fit(train)
-    data = canonical_input(train).persist(StorageLevel.MEMORY_AND_DISK)
+    data = canonical_input(train).persist(StorageLevel.MEMORY_AND_DISK) if reproducible else train
     try:
-        return pipeline.fit(data)
+        assemble, scaler = fit_standardiser(data, features)
+        rows = scaler.transform(assemble.transform(data))
+        grown = grow_forest(rows, forest(num_trees, max_depth, **overrides), class_weights)
+        return PipelineModel([assemble, scaler, grown])
     finally:
-        data.unpersist()
+        if reproducible:
+            data.unpersist()
 
 
 def forest_stage(model: PipelineModel):

@@ -70,12 +70,11 @@ def balanced_class_fit(spark: SparkSession, tables_dir: str, num_trees: int = 10
     val = trainable_samples(samples, "validation")
     sizes = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
     total = sum(sizes.values())
-    weights = spark.createDataFrame([(c, total / (len(sizes) * n)) for c, n in sizes.items()],
-                                    "label int, weight double")
-    weighted = train.join(F.broadcast(weights), "label")
+    balanced = {c: total / (len(sizes) * n) for c, n in sizes.items()}
+    weights = spark.createDataFrame(list(balanced.items()), "label int, weight double")
     out = weights
-    for name, rows, extra in [("plain", train, {}), ("balanced", weighted, {"weightCol": "weight"})]:
-        model = fit_grade_model(rows, num_trees, max_depth, **extra)
+    for name, class_weights in [("plain", None), ("balanced", balanced)]:
+        model = fit_grade_model(train, num_trees, max_depth, class_weights=class_weights)
         # Each scored row counts once for its grade and once for its prediction.
         sides = score(model, val, ["label"]).select(F.inline(F.array(
             F.struct(F.col("label").alias("label"), F.lit(1).alias("s"), F.lit(0).alias("p"),
