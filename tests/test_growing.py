@@ -10,6 +10,9 @@ from cellar.ml.features import fit_standardiser
 from cellar.ml.forest import fit_grade_model, forest_stage
 from cellar.ml.growing import Tree, best_splits, bin_limits, binned, count_tree
 from cellar.ml.scoring import score
+from cellar.ml.trees import depth_cells, saved_trees
+from cellar.operators.classification import confusion_cells
+from cellar.sources.models import save_model
 
 
 def test_counts_and_splits_equal_trying_every_row():
@@ -79,3 +82,22 @@ def test_rows_stay_small_and_keep_their_place_when_tasks_are_joined(spark):
     blocks = binned(vectors, [np.arange(6.5), np.arange(10.5)]).coalesce(2).collect()
     assert len({(b.part, b.block) for b in blocks}) == len(blocks) == 6
     assert sum(len(b.codes) + len(b.labels) for b in blocks) == 2000 * 3
+
+
+def test_all_depths_are_counted_where_the_rows_are(spark, tmp_path):
+    rows = _rows(spark, 1).repartition(3, "sample_id").persist()
+    settings = dict(num_trees=5, features=["a", "b"])
+    deep = fit_grade_model(rows, max_depth=6, **settings)
+    trees = saved_trees(spark, save_model(deep, str(tmp_path / "deep")))
+    sent = depth_cells(trees, deep.transform(rows).select("features", "label"), [1, 3, 6]).collect()
+    assert len(sent) <= 3 * 3 * 9
+    for depth in (1, 3, 6):
+        model = deep if depth == 6 else fit_grade_model(rows, max_depth=depth, **settings)
+        wanted = {(r.label, r.prediction): r["count"]
+                  for r in confusion_cells(score(model, rows, ["label"])).collect()}
+        found = {}
+        for r in sent:
+            if r.max_depth == depth:
+                found[r.label, r.prediction] = found.get((r.label, r.prediction), 0) + r["count"]
+        assert found == wanted
+    rows.unpersist()
