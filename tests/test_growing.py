@@ -6,11 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cellar.ml import growing
 from cellar.ml.features import fit_standardiser
 from cellar.ml.forest import fit_grade_model, forest_stage
-from cellar.ml.growing import Tree, best_splits, bin_limits, binned, count_tree
+from cellar.ml.growing import Grown, Tree, best_splits, bin_limits, binned, count_tree
 from cellar.ml.scoring import score
 from cellar.ml.trees import depth_cells, saved_trees
+from cellar.ml.tuning import cross_validate
 from cellar.operators.classification import confusion_cells
 from cellar.sources.models import save_model
 
@@ -101,3 +103,26 @@ def test_all_depths_are_counted_where_the_rows_are(spark, tmp_path):
                 found[r.label, r.prediction] = found.get((r.label, r.prediction), 0) + r["count"]
         assert found == wanted
     rows.unpersist()
+
+
+def test_forests_of_several_sizes_share_their_trees(spark, monkeypatch):
+    rows = _rows(spark, 1).repartition(3, "sample_id").persist()
+    grown = Grown()
+    for number in (4, 7, 2):
+        settings = dict(num_trees=number, max_depth=4, features=["a", "b"])
+        found, wanted = ({r.sample_id: r.probability for r in score(m, rows).collect()}
+                         for m in (fit_grade_model(rows, grown=grown, **settings),
+                                   fit_grade_model(rows, **settings)))
+        assert found == wanted
+    assert len(grown.trees) == 7
+    started = []
+
+    def watched(blocks, trees, depth, *rest):
+        started.append(sum(len(tree.open) > 0 for tree in trees) if depth == 0 else 0)
+        return grow_level(blocks, trees, depth, *rest)
+    grow_level = growing.grow_level
+    monkeypatch.setattr(growing, "grow_level", watched)
+    folded = rows.withColumn("fold", (F.col("sample_id") % 3).cast("int"))
+    scores = cross_validate(folded, [(3, 2), (3, 4), (6, 4)], features=["a", "b"])
+    assert len(scores) == 9 and sum(started) == 3 * 6
+    rows.unpersist()
